@@ -120,7 +120,10 @@ def running_sum(
     cuts = keyed.groupBy(*parts).agg(F.percentile_approx("_key", probs, accuracy).alias("_cuts"))
     # One row of ``buckets - 1`` cut points per partition value: small by
     # construction, so it is broadcast.
-    keyed = keyed.join(F.broadcast(cuts), parts) if parts else keyed.crossJoin(F.broadcast(cuts))
+    if parts:
+        keyed = keyed.join(F.broadcast(cuts), parts)
+    else:
+        keyed = keyed.withColumn("_cuts", cuts.select("_cuts").scalar())
     keyed = keyed.withColumn(
         "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_key")))
     ).drop("_cuts")
