@@ -128,3 +128,17 @@ RETAIL_LINES = _schema(
 
 # Text columns declared with a maximum length, in characters.
 MAX_LENGTHS = {"card_customers": {"age_group": 10}}
+
+# Declared schema of each raw domain table.
+DECLARED = {
+    "card_customers": CUSTOMERS,
+    "card_spends": SPENDS,
+    "athlete_events": ATHLETE_EVENTS,
+    "athlete_events_noc_regions": NOC_REGIONS,
+    "dim_date": DIM_DATE,
+    "sales_by_makers": SALES_BY_MAKERS,
+    "sales_by_state": SALES_BY_STATE,
+    "hotel_bookings": HOTEL_BOOKINGS,
+    "retail_sheet_2009_2010": RETAIL_LINES,
+    "retail_sheet_2010_2011": RETAIL_LINES,
+}
