@@ -25,6 +25,7 @@ from tally.operators.quality import drop_where, duplicate_count, fill_missing, n
 from tally.operators.ranking import top_k
 from tally.operators.statistics import describe as describe_columns
 from tally.operators.statistics import histogram_density, mean_interval, pearson
+from tally.sources.delimited import NULL_TOKENS, read_delimited
 from tally.sources.schemas import HOTEL_BOOKINGS
 from tally.sources.sinks import output_root, write_table
 from tally.sources.tables import read_table
@@ -141,6 +142,21 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
 CLEAN_SQL = _CLEANED_CTE + "SELECT * FROM cleaned"
 
 
+def ingest_csv(
+    spark: SparkSession, path: str, out: str | None = None, null_tokens: tuple[str, ...] = NULL_TOKENS
+) -> DataFrame:
+    """Bookings delivered as CSV files with a header, in the declared 32-column schema.
+
+    ``null_tokens`` are read as missing values; other values that do not
+    parse to their declared type become null and are written, one row per
+    value, to ``csv_rejects`` under ``out`` (default: the session's shared
+    checkpoint folder). Returns the parsed rows; spaces are kept.
+    """
+    parsed = read_delimited(spark, path, HOTEL_BOOKINGS, null_tokens)
+    write_table(parsed.rejects, f"{output_root(spark, out)}/csv_rejects")
+    return parsed.data
+
+
 def raw_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per raw column: its type, non-null count, the row count and the column count."""
     return profile(raw(spark, root))
