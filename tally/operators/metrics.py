@@ -32,6 +32,22 @@ def share_of_total(
     return groups.withColumn(pct_name, F.col(count_name) * F.lit(100.0) / total)
 
 
+def flag_rate(
+    df: DataFrame,
+    keys: Sequence[str],
+    flag: Column | str,
+    count_name: str,
+    flag_name: str,
+    rate_name: str = "rate",
+) -> DataFrame:
+    """Per ``keys``: rows, the sum of a 0/1 ``flag`` and their ratio (a fraction; null for no rows)."""
+    f = F.col(flag) if isinstance(flag, str) else flag
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.sum(f).cast("bigint").alias(flag_name),
+    ).withColumn(rate_name, F.try_divide(F.col(flag_name), F.col(count_name).cast("double")))
+
+
 def with_grand_total(
     df: DataFrame,
     keys: Sequence[str],

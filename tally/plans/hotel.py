@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.text import month_order
-from tally.operators.metrics import crosstab, frequencies, share_of_total, to_long, with_grand_total
+from tally.operators.metrics import (
+    crosstab,
+    flag_rate,
+    frequencies,
+    share_of_total,
+    to_long,
+    with_grand_total,
+)
 from tally.operators.quality import drop_where, duplicate_count, fill_missing, null_counts, profile
 from tally.operators.ranking import top_k
 from tally.operators.statistics import describe as describe_columns
@@ -388,6 +395,27 @@ WHERE customer_type IS NOT NULL AND hotel IS NOT NULL GROUP BY customer_type, ho
 """
 
 
+def year_matrix(
+    spark: SparkSession,
+    root: str,
+    hotels: tuple[str, ...] = ("City Hotel", "Resort Hotel"),
+    bookings: DataFrame | None = None,
+) -> DataFrame:
+    """Arrival year by hotel booking counts, one column per listed hotel; absent cells stay null."""
+    b = _bookings(spark, root, bookings)
+    return crosstab(b, ["arrival_date_year"], "hotel", hotels, fill_zero=False).orderBy("arrival_date_year")
+
+
+YEAR_MATRIX_SQL = _CLEANED_CTE + """
+SELECT arrival_date_year,
+       CASE WHEN count(*) FILTER (WHERE hotel = 'City Hotel') > 0
+            THEN count(*) FILTER (WHERE hotel = 'City Hotel') END AS "City Hotel",
+       CASE WHEN count(*) FILTER (WHERE hotel = 'Resort Hotel') > 0
+            THEN count(*) FILTER (WHERE hotel = 'Resort Hotel') END AS "Resort Hotel"
+FROM cleaned GROUP BY arrival_date_year
+"""
+
+
 def room_matrix(
     spark: SparkSession, root: str, room_types: tuple[str, ...] = ROOM_TYPES, bookings: DataFrame | None = None
 ) -> DataFrame:
@@ -471,12 +499,8 @@ SELECT {_corr_sql("got_diff_room", "any_child_or_babies")} AS r FROM flagged
 
 def child_rate_by_room_change(spark: SparkSession, root: str, bookings: DataFrame | None = None) -> DataFrame:
     """Share of bookings with children or babies, per room change flag and hotel."""
-    b = _bookings(spark, root, bookings)
-    return (
-        b.groupBy(_got_diff_room().alias("got_diff_room"), "hotel")
-        .agg(F.count(F.lit(1)).alias("bookings"), F.sum(_any_child()).cast("bigint").alias("with_children"))
-        .withColumn("rate", F.col("with_children") / F.col("bookings"))
-    )
+    b = _bookings(spark, root, bookings).withColumn("got_diff_room", _got_diff_room())
+    return flag_rate(b, ["got_diff_room", "hotel"], _any_child(), "bookings", "with_children")
 
 
 CHILD_RATE_BY_ROOM_CHANGE_SQL = _CLEANED_CTE + _FLAGS_SQL + """
@@ -499,12 +523,8 @@ WHERE is_repeated_guest IS NOT NULL AND is_canceled IS NOT NULL
 
 def cancel_rate_by_repeat(spark: SparkSession, root: str, bookings: DataFrame | None = None) -> DataFrame:
     """Cancellation rate of repeat and first-time guests per hotel."""
-    return (
-        _bookings(spark, root, bookings)
-        .groupBy("is_repeated_guest", "hotel")
-        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("is_canceled").cast("bigint").alias("cancelled"))
-        .withColumn("rate", F.col("cancelled") / F.col("bookings"))
-    )
+    b = _bookings(spark, root, bookings)
+    return flag_rate(b, ["is_repeated_guest", "hotel"], "is_canceled", "bookings", "cancelled")
 
 
 CANCEL_RATE_BY_REPEAT_SQL = _CLEANED_CTE + """

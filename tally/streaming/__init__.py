@@ -1,0 +1,7 @@
+"""Streaming jobs.
+
+None of the analyses consumes a stream: every input is a static table or a
+folder of delivered files (CSV exports, workbooks), read whole by batch jobs
+in :mod:`tally.sources`. There are no event-time windows, watermarks or
+state to keep, so this package holds no jobs.
+"""
