@@ -68,9 +68,9 @@ def load_customers(
     An ``age_group`` longer than its declared 10 characters becomes null and
     is listed (with its customer_id) in ``customers_rejects``; null or
     repeated keys go to ``customers_key_audit``. Nothing is trimmed or
-    re-cased. Tables are written under ``out`` (default: the session's
-    shared checkpoint folder) and replaced on rerun, so two runs on the same
-    input leave the same rows. Returns the written customer table.
+    re-cased. Tables are written under ``out`` (default: a new run folder in
+    the session's shared checkpoint folder); two runs on the same input write
+    the same rows. Returns the written customer table.
     """
     base = output_root(spark, out)
     conformed = conform(

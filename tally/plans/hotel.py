@@ -97,14 +97,15 @@ WITH filled AS (
 def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profile the raw bookings, clean them and write the cleaned table with step reports.
 
-    Writes under ``out`` (default: the session's shared checkpoint folder):
+    Writes under ``out`` (default: a new run folder in the session's shared
+    checkpoint folder):
     ``raw_profile`` (type and non-null count per column), ``raw_nulls``,
     ``distinct_rows`` (each distinct filled row with its number of copies),
     ``cleaned`` (the cleaned bookings), ``duplicates`` (repeated rows after
     filling) and ``steps`` (rows before and after each step). The distinct
     rows are written once and every later output reads them back, so the
-    full-row shuffle runs once. Tables are replaced on rerun, and cleaning
-    the written table again gives the same rows. Returns the cleaned table.
+    full-row shuffle runs once. Cleaning the written table again gives the
+    same rows. Returns the cleaned table.
     """
     base = output_root(spark, out)
     source = raw(spark, root)

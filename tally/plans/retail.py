@@ -78,10 +78,11 @@ cleaned AS (
 def load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read both sheets in the declared schema, append, profile, clean and write the lines.
 
-    Writes under ``out`` (default: the session's shared checkpoint folder):
+    Writes under ``out`` (default: a new run folder in the session's shared
+    checkpoint folder):
     ``lines_rejects`` (values that do not fit the declared types),
     ``lines_profile`` (per column type and null counts of the combined lines)
-    and ``lines_cleaned``, replaced on rerun. Returns the cleaned table.
+    and ``lines_cleaned``. Returns the cleaned table.
     """
     base = output_root(spark, out)
     parts = [conform(read_table(spark, root, s), RETAIL_LINES) for s in SHEETS]

@@ -1,25 +1,29 @@
 """Publishing results under a name and writing tables.
 
-Jobs write their tables under a folder the caller passes, or else under the
-shared folder the session names in ``spark.checkpoint.dir``.
+Jobs write their tables under a folder the caller passes, or else under a
+new run folder inside the shared folder the session names in
+``spark.checkpoint.dir``. Existing tables are never replaced or removed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(
     df: DataFrame,
     location: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``location`` and return the written table.
 
-    The default mode replaces earlier contents, so rerunning a job on the same
-    input gives the same table; the folder is created if absent. Reading the
-    result back starts a fresh lineage for the steps that follow.
+    By default the write fails if ``location`` already holds data, so nothing
+    written earlier is lost. Reading the result back starts a fresh lineage
+    for the steps that follow.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -35,14 +39,17 @@ def publish(df: DataFrame, name: str) -> DataFrame:
 
 
 def output_root(spark: SparkSession, out: str | None = None) -> str:
-    """Folder for the tables a job writes: ``out`` if given, else the shared checkpoint folder.
+    """Folder for the tables a job writes: ``out`` if given, else a new run folder.
 
-    On a cluster ``spark.checkpoint.dir`` names storage every executor and
-    the driver can reach, so written tables survive the loss of executors.
+    The run folder is ``<spark.checkpoint.dir>/tally/run-<time>-<id>``, unique
+    per call, so every run keeps its own tables. On a cluster
+    ``spark.checkpoint.dir`` names storage every executor and the driver can
+    reach, so written tables survive the loss of executors.
     """
     if out:
         return out.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("no output folder: pass one or set spark.checkpoint.dir")
-    return f"{base.rstrip('/')}/tally"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base.rstrip('/')}/tally/run-{stamp}-{uuid.uuid4().hex[:8]}"
