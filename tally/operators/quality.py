@@ -79,22 +79,26 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _column_counts(df: DataFrame) -> DataFrame:
-    """One row per column: column_name, data_type, non_null, plus n_rows; a single scan."""
-    counts = [F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(df.columns)]
-    wide = df.agg(F.count(F.lit(1)).alias("n_rows"), *counts)
-    cells = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"_nn{i}").alias("non_null"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return wide.select("n_rows", F.explode(F.array(*cells)).alias("c")).select(
-        "c.position", "c.column_name", "c.data_type", "c.non_null", "n_rows"
+    """One row per column: position, column_name, data_type, non_null, n_rows; a single scan.
+
+    Built as two SQL expression lists, so planning costs a couple of calls
+    into the JVM however many columns the table has.
+    """
+    fields = df.schema.fields
+    counts = ["count(1) AS n_rows"] + [f"count(`{f.name.replace('`', '``')}`) AS _nn{i}" for i, f in enumerate(fields)]
+    cells = ", ".join(
+        f"named_struct('position', {i}, 'column_name', {_sql_text(f.name)}, "
+        f"'data_type', {_sql_text(f.dataType.simpleString())}, 'non_null', _nn{i})"
+        for i, f in enumerate(fields)
     )
+    return df.selectExpr(*counts).selectExpr(
+        f"inline(array({cells}))", "n_rows"
+    ).select("position", "column_name", "data_type", "non_null", "n_rows")
 
 
 def profile(df: DataFrame) -> DataFrame:
