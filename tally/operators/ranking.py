@@ -168,7 +168,12 @@ def pareto(
     cumulative = running_sum(
         distinct_values, value_col, "_weight", cumulative_col, descending=True
     ).drop("_weight")
+    # The grand total enters once as a column; referencing the subquery
+    # inside the rounding expression would plan it once per reference.
     grand = valued.agg(F.sum(value_col)).scalar()
-    return valued.join(cumulative, value_col).withColumn(
-        share_col, round_ratio_units(F.col(cumulative_col) * 100, grand)
+    return (
+        valued.join(cumulative, value_col)
+        .withColumn("_grand", grand)
+        .withColumn(share_col, round_ratio_units(F.col(cumulative_col) * 100, F.col("_grand")))
+        .drop("_grand")
     )

@@ -143,7 +143,7 @@ def histogram_density(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("k"))
     # Higher-order functions cannot hold subqueries, so the scalars become
     # columns first (evaluated once, then constant per row).
-    framed = counted.select("x", "k", lo.alias("_lo"), w.alias("_w"), h.alias("_h"))
+    framed = counted.select("x", "k", n.alias("_n"), lo.alias("_lo"), w.alias("_w"), h.alias("_h"))
     lo_c, w_c, h_c = F.col("_lo"), F.col("_w"), F.col("_h")
     bin_of = F.when(
         w_c > 0, F.least(F.floor((F.col("x") - lo_c) / w_c).cast("int") + 1, F.lit(bins))
@@ -158,11 +158,13 @@ def histogram_density(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     terms = framed.select(
         bin_of.alias("_own"),
         "k",
+        "_n",
+        "_h",
         F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(bins)), kernel)).alias("_pos", "_term"),
     )
     per_bin = terms.groupBy((F.col("_pos") + 1).alias("bin")).agg(
         F.sum(F.when(F.col("_own") == F.col("_pos") + 1, F.col("k")).otherwise(0)).alias("bookings"),
-        (F.sum("_term") / (n * h)).alias("density"),
+        (F.sum("_term") / (F.first("_n") * F.first("_h"))).alias("density"),
     )
     edges = stats.filter(F.col("n") > 0).select(
         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", (F.col("hi") - F.col("lo")).alias("span")

@@ -139,13 +139,17 @@ LOAD_SPENDS_SQL = "SELECT customer_id, month, category, payment_type, spend FROM
 def _share_by(spark: SparkSession, root: str, key: str) -> DataFrame:
     counts = _customers(spark, root).groupBy(key).agg(F.count("customer_id").alias("total_customers"))
     total = counts.agg(F.sum("total_customers")).scalar()
-    return counts.select(
-        key,
-        "total_customers",
-        as_percent(round_ratio_units(F.col("total_customers") * 100, total)).alias(
-            "customers_percentage"
-        ),
-    ).orderBy(_desc("total_customers"), F.col(key).asc_nulls_last())
+    return (
+        counts.withColumn("_total", total)
+        .select(
+            key,
+            "total_customers",
+            as_percent(round_ratio_units(F.col("total_customers") * 100, F.col("_total"))).alias(
+                "customers_percentage"
+            ),
+        )
+        .orderBy(_desc("total_customers"), F.col(key).asc_nulls_last())
+    )
 
 
 def customers_by_age(spark: SparkSession, root: str) -> DataFrame:
@@ -213,12 +217,14 @@ def median_income(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("avg_income")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
-    ranged = running_sum(counts, "avg_income", "_k", "_upto").withColumn(
-        "_from", F.col("_upto") - F.col("_k")
+    ranged = (
+        running_sum(counts, "avg_income", "_k", "_upto")
+        .withColumn("_from", F.col("_upto") - F.col("_k"))
+        .withColumn("_n", n)
     )
     # zero-based middle positions: (n - 1) div 2 and n div 2 (equal when n is odd)
-    lo = F.floor((n - 1) / 2)
-    hi = F.floor(n / 2)
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.floor(F.col("_n") / 2)
 
     def covers(position: Column) -> Column:
         return (F.col("_from") <= position) & (position < F.col("_upto"))
