@@ -31,7 +31,8 @@ def _int_div(n: Column, d: Column) -> Column:
 def round_ratio_units(num: Column | str, den: Column | str, places: int = 2) -> Column:
     """``num / den`` rounded half away from zero, as a count of ``10**-places`` units.
 
-    Exact for integral inputs. Null when either side is null or ``den`` is 0.
+    Exact for integral inputs whose result fits in a bigint (ratios, shares
+    and means do). Null when either side is null or ``den`` is 0.
     ``round_ratio_units(201, 200)`` is 101 (1.01); ``(-201, 200)`` is -101.
     """
     n = _col(num).cast(_WIDE)

@@ -104,7 +104,7 @@ def crosstab(
     """
     wide = df.groupBy(*rows).pivot(col, list(values)).count()
     if fill_zero:
-        wide = wide.fillna(0, subset=list(values))
+        wide = wide.fillna(0, subset=[str(v) for v in values])
     return wide
 
 
