@@ -46,22 +46,35 @@ def to_long(df: DataFrame, columns: Sequence[str], key: str = "column_name", val
     )
 
 
-def exact_quantiles(
-    long: DataFrame, key: str, value: str, probs: Sequence[float], names: Sequence[str]
+def value_counts(long: DataFrame, key: str, value: str, weight: str = "_k") -> DataFrame:
+    """Rows per (key, value): the one pass over the data that quantiles and moments share.
+
+    When the session names a checkpoint folder, the counts are checkpointed
+    there (a reliable write, one row per distinct value), so the later steps
+    read them back instead of recomputing the scan, and a lost executor does
+    not send them back to the raw data.
+    """
+    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias(weight))
+    if counts.sparkSession.sparkContext.getCheckpointDir():
+        counts = counts.checkpoint(eager=True)
+    return counts
+
+
+def quantiles_from_counts(
+    counts: DataFrame, key: str, value: str, weight: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per ``key``: quantiles of ``value`` by linear interpolation at position (n - 1) * p.
+    """Per ``key``: quantiles by linear interpolation at position (n - 1) * p, from value counts.
 
-    ``long`` holds non-null values. The work is a count per distinct value
-    and a running count over those counts, so the cost follows the number of
-    distinct values, and no task holds a whole column.
+    A running count over the sorted distinct values gives each value its
+    range of zero-based positions; the wanted positions are picked by a
+    filter. The running count is bucketed, so no task orders every value.
     """
-    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("_k"))
-    ranged = running_sum(counts, value, "_k", "_upto", partition=[key]).withColumn(
-        "_from", F.col("_upto") - F.col("_k")
+    ranged = running_sum(counts, value, weight, "_upto", partition=[key]).withColumn(
+        "_from", F.col("_upto") - F.col(weight)
     )
     # One row per key; callers rank a handful of keys (say, one per column
     # summarised), so the sizes travel with the tasks instead of a shuffle.
-    sizes = counts.groupBy(key).agg(F.sum("_k").alias("_n"))
+    sizes = counts.groupBy(key).agg(F.sum(weight).alias("_n"))
     ranged = ranged.join(F.broadcast(sizes), key)
 
     picks = []
@@ -81,17 +94,52 @@ def exact_quantiles(
     )
 
 
+def exact_quantiles(
+    long: DataFrame, key: str, value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Per ``key``: quantiles of ``value`` by linear interpolation at position (n - 1) * p.
+
+    ``long`` holds non-null values. The work is a count per distinct value
+    and a running count over those counts, so the cost follows the number of
+    distinct values, and no task holds a whole column.
+    """
+    return quantiles_from_counts(value_counts(long, key, value), key, value, "_k", probs, names)
+
+
+def moments_from_counts(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Per ``key``: n, mean, sample std (null for n < 2), min and max from value counts.
+
+    Two passes over the counts (the mean, then squared deviations from it),
+    which stays accurate however large the values or the counts are.
+    """
+    first = counts.groupBy(key).agg(
+        F.sum(weight).alias("n"),
+        (F.sum(F.col(weight) * F.col(value)) / F.sum(weight)).alias("mean"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    # One row per key, as in quantiles_from_counts.
+    spread = (
+        counts.join(F.broadcast(first.select(key, "mean")), key)
+        .groupBy(key)
+        .agg(F.sum(F.col(weight) * F.pow(F.col(value) - F.col("mean"), 2)).alias("_ss"))
+    )
+    return first.join(spread, key).withColumn(
+        "std", F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    ).drop("_ss")
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: n, mean, std (sample), min, p25, p50, p75, max, in the order of ``columns``."""
-    long = to_long(df, columns)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    """Per column: n, mean, std (sample), min, p25, p50, p75, max, in the order of ``columns``.
+
+    The table is read once, into counts per (column, value); moments and
+    exact quartiles both come from those counts.
+    """
+    counts = value_counts(to_long(df, columns), "column_name", "value")
+    moments = moments_from_counts(counts, "column_name", "value", "_k")
+    quartiles = quantiles_from_counts(
+        counts, "column_name", "value", "_k", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]
     )
-    quartiles = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return (
         moments.join(quartiles, "column_name")
