@@ -158,12 +158,15 @@ def pareto(
     Rows with a null ``value_col`` are dropped. Tied values share one
     cumulative total. The running sum runs over distinct values (with their
     summed weight), so a value shared by many rows is one row there; rows
-    get it back through an equi-join on the value. ``share_col`` is the
+    get it back through an equi-join on the value. The totals are read by
+    several steps, so they are materialised once (see
+    :func:`tally.sources.sinks.materialize`). ``share_col`` is the
     percentage of the grand total in hundredths, rounded half away from zero.
     """
     from tally.functions.numeric import round_ratio_units
+    from tally.sources.sinks import materialize
 
-    valued = totals.filter(F.col(value_col).isNotNull())
+    valued = materialize(totals.filter(F.col(value_col).isNotNull()))
     distinct_values = valued.groupBy(value_col).agg(F.sum(value_col).alias("_weight"))
     cumulative = running_sum(
         distinct_values, value_col, "_weight", cumulative_col, descending=True

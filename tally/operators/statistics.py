@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.ranking import running_sum
+from tally.sources.sinks import materialize
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -54,10 +55,7 @@ def value_counts(long: DataFrame, key: str, value: str, weight: str = "_k") -> D
     read them back instead of recomputing the scan, and a lost executor does
     not send them back to the raw data.
     """
-    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias(weight))
-    if counts.sparkSession.sparkContext.getCheckpointDir():
-        counts = counts.checkpoint(eager=True)
-    return counts
+    return materialize(long.groupBy(key, value).agg(F.count(F.lit(1)).alias(weight)))
 
 
 def quantiles_from_counts(

@@ -29,7 +29,7 @@ from tally.operators.ranking import pareto, running_sum
 from tally.plans.sqltext import money_text, percent_text, r2_units, units_double
 from tally.sources.conform import conform
 from tally.sources.schemas import CUSTOMERS, MAX_LENGTHS, SPENDS
-from tally.sources.sinks import output_root, publish, write_table
+from tally.sources.sinks import materialize, output_root, publish, write_table
 from tally.sources.tables import read_table
 
 CUSTOMERS_TABLE = "card_customers"
@@ -212,7 +212,7 @@ def median_income(spark: SparkSession, root: str) -> DataFrame:
     """
     incomes = _customers(spark, root).select("avg_income")
     n = incomes.agg(F.count(F.lit(1))).scalar()
-    counts = (
+    counts = materialize(
         incomes.filter(F.col("avg_income").isNotNull())
         .groupBy("avg_income")
         .agg(F.count(F.lit(1)).alias("_k"))

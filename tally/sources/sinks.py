@@ -32,6 +32,19 @@ def write_table(
     return df.sparkSession.read.parquet(location)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's checkpoint folder, if it names one; else ``df``.
+
+    For an intermediate result that several later steps read (totals per
+    key, value counts): it is computed once, written reliably, and the later
+    steps read it back instead of recomputing it from the raw data, also
+    after losing executors. The result is the same either way.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Name ``df`` for SQL callers (a session view) and return it."""
     df.createOrReplaceTempView(name)
