@@ -179,7 +179,8 @@ def _raw_columns_sql(measure: str) -> str:
 
 
 RAW_PROFILE_SQL = _raw_columns_sql(
-    f"SELECT column_name, data_type, non_null, n_rows, CAST({len(HOTEL_BOOKINGS.fields)} AS INTEGER) AS n_columns FROM c"
+    "SELECT column_name, data_type, non_null, n_rows, "
+    f"CAST({len(HOTEL_BOOKINGS.fields)} AS INTEGER) AS n_columns FROM c"
 )
 
 
@@ -206,9 +207,9 @@ def duplicates_after_fill(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_count(filled(spark, root)).select("duplicate_rows")
 
 
-DUPLICATES_AFTER_FILL_SQL = (
-    _CLEANED_CTE + "SELECT (SELECT count(*) FROM filled) - (SELECT count(*) FROM (SELECT DISTINCT * FROM filled)) AS duplicate_rows"
-)
+DUPLICATES_AFTER_FILL_SQL = _CLEANED_CTE + """
+SELECT (SELECT count(*) FROM filled) - (SELECT count(*) FROM (SELECT DISTINCT * FROM filled)) AS duplicate_rows
+"""
 
 
 def describe(spark: SparkSession, root: str, bookings: DataFrame | None = None) -> DataFrame:
