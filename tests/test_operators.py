@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numeric import as_money, as_percent, band, round_ratio_units, trunc_ratio_units
 from tally.functions.text import month_order, starts_with
+from tally.operators.joins import bounded_broadcast
 from tally.operators.metrics import covers_all, crosstab, flag_rate, share_of_total, with_grand_total
 from tally.operators.quality import drop_where, duplicate_count, key_violations, orphans, recode
 from tally.operators.ranking import leader, pareto, running_sum, top_and_bottom, top_k_per_group
@@ -165,3 +166,14 @@ def test_conform_nulls_misfits_and_reports_them(spark):
     assert data["CX2"]["age_group"] == "21-24" and data["CX2"]["avg_income"] is None
     rejects = sorted(tuple(r) for r in out.rejects.collect())
     assert rejects == [("CX1", "age_group", "25 - 34 years", "length"), ("CX2", "avg_income", "x", "type")]
+
+
+def test_broadcast_only_below_the_size_bound(spark):
+    small = spark.createDataFrame([(1,), (2,)], "k int")
+    big = spark.range(50).withColumnRenamed("id", "k")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(small, max_rows=2))
+    assert not hinted(bounded_broadcast(big, max_rows=10))
