@@ -7,7 +7,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tally.plans import hotel, retail
+from pyspark.sql import functions as F
+
+from tally.plans import card, ev, games, hotel, retail
 from tests.test_statistics import _kde_reference
 
 
@@ -55,3 +57,48 @@ def test_hotel_clean_writes_step_reports(spark, odd, scratch_dir):
     dups = spark.read.parquet(f"{scratch_dir}/hotel/duplicates").collect()[0]["duplicate_rows"]
     assert dups == steps["remove repeats"]["removed"]
     assert hotel.duplicates_after_fill(spark, odd).collect()[0][0] == dups
+
+
+def test_filing_load_quarantines_every_undated_filing(spark, odd, scratch_dir):
+    out = f"{scratch_dir}/ev"
+    states = ev.load_filings(spark, odd, out=out)
+    quarantine = spark.read.parquet(f"{out}/filings_quarantine")
+    undated = {r["table_name"]: r["total"] for r in ev.calendar_orphans(spark, odd).groupBy("table_name").agg(F.sum("n").alias("total")).collect()}
+    held = {r["table_name"]: r["count"] for r in quarantine.groupBy("table_name").count().collect()}
+    assert held == undated
+    assert set(r["reason"] for r in quarantine.collect()) <= {"date not in calendar", "date missing"}
+    makers = spark.read.parquet(f"{out}/maker_filings")
+    assert makers.count() + held.get("sales_by_makers", 0) == spark.read.parquet(f"{odd}/sales_by_makers.parquet").count()
+    assert states.count() + held.get("sales_by_state", 0) == spark.read.parquet(f"{odd}/sales_by_state.parquet").count()
+
+
+def test_customer_load_reports_long_age_groups_and_key_problems(spark, odd, scratch_dir):
+    out = f"{scratch_dir}/card"
+    table = card.load_customers(spark, odd, out=out)
+    raw = spark.read.parquet(f"{odd}/card_customers.parquet")
+    assert table.count() == raw.count()
+    long_values = raw.filter(F.char_length("age_group") > 10).count()
+    rejects = spark.read.parquet(f"{out}/customers_rejects")
+    assert rejects.filter((F.col("column_name") == "age_group") & (F.col("reason") == "length")).count() == long_values
+    assert table.filter(F.char_length("age_group") > 10).count() == 0
+    audit = spark.read.parquet(f"{out}/customers_key_audit")
+    assert audit.count() == card.customer_key_audit(spark, odd).count()
+
+
+def test_games_load_lists_codes_missing_from_regions(spark, odd, scratch_dir):
+    out = f"{scratch_dir}/games"
+    events = games.load(spark, odd, out=out)
+    assert events.count() == spark.read.parquet(f"{odd}/athlete_events.parquet").count()
+    missing = spark.read.parquet(f"{out}/event_orphan_nocs")
+    regions = spark.read.parquet(f"{odd}/athlete_events_noc_regions.parquet").select("noc")
+    assert missing.join(regions, "noc").count() == 0
+    assert missing.agg(F.sum("n")).collect()[0][0] == events.join(regions, "noc", "left_anti").count()
+
+
+def test_retail_load_writes_profile_and_all_lines(spark, odd, scratch_dir):
+    out = f"{scratch_dir}/retail"
+    lines = retail.load(spark, odd, out=out)
+    assert lines.count() == retail.combined(spark, odd).count()
+    profile = spark.read.parquet(f"{out}/lines_profile")
+    assert profile.count() == 8
+    assert lines.filter(F.col("customer_id").isNull()).count() == 0
