@@ -689,3 +689,54 @@ SELECT is_canceled, count(required_car_parking_spaces) AS n, avg(required_car_pa
             + 1.96 * stddev_samp(required_car_parking_spaces) / sqrt(count(required_car_parking_spaces)) END AS ci_high
 FROM cleaned GROUP BY is_canceled
 """
+
+
+# ---------------------------------------------------------------------------
+# All reports over one cleaning
+
+# Analyses of the cleaned bookings, by report name.
+CLEANED_ANALYSES = {
+    "describe": describe,
+    "booking_share": booking_share,
+    "meal_preference": meal_preference,
+    "cancellation_rates": cancellation_rates,
+    "bookings_by_month": bookings_by_month,
+    "bookings_by_year": bookings_by_year,
+    "top_countries": top_countries,
+    "stay_length": stay_length,
+    "night_totals": night_totals,
+    "night_distribution": night_distribution,
+    "customer_types": customer_types,
+    "year_matrix": year_matrix,
+    "room_matrix": room_matrix,
+    "room_long": room_long,
+    "room_changes": room_changes,
+    "corr_room_children": corr_room_children,
+    "child_rate_by_room_change": child_rate_by_room_change,
+    "corr_repeat_cancel": corr_repeat_cancel,
+    "cancel_rate_by_repeat": cancel_rate_by_repeat,
+    "corr_lead_cancel": corr_lead_cancel,
+    "lead_time_by_cancel": lead_time_by_cancel,
+    "corr_requests_children": corr_requests_children,
+    "top_agents": top_agents,
+    "cancellations_by_meal": cancellations_by_meal,
+    "meal_by_hotel": meal_by_hotel,
+    "market_segments": market_segments,
+    "cancellations_by_segment": cancellations_by_segment,
+    "repeat_guests": repeat_guests,
+    "deposit_by_hotel": deposit_by_hotel,
+    "parking_distribution": parking_distribution,
+    "parking_by_cancel": parking_by_cancel,
+}
+
+
+def report(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
+    """Clean the bookings once and return every analysis of the cleaned table, by name.
+
+    :func:`clean` runs first (one full-row shuffle; tables written under
+    ``out`` or a new run folder in the shared checkpoint folder); each
+    returned DataFrame then reads the written cleaned table, so the raw
+    bookings are de-duplicated once for the whole report.
+    """
+    table = clean(spark, root, out)
+    return {name: fn(spark, root, bookings=table) for name, fn in CLEANED_ANALYSES.items()}

@@ -102,3 +102,16 @@ def test_retail_load_writes_profile_and_all_lines(spark, odd, scratch_dir):
     profile = spark.read.parquet(f"{out}/lines_profile")
     assert profile.count() == 8
     assert lines.filter(F.col("customer_id").isNull()).count() == 0
+
+
+def test_hotel_report_equals_the_analyses_run_alone(spark, odd, scratch_dir):
+    reports = hotel.report(spark, odd, out=f"{scratch_dir}/report")
+    assert set(reports) == set(hotel.CLEANED_ANALYSES)
+
+    def rows(df):
+        # Sums of doubles may differ in the last digits with the order of addition.
+        return Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    for name in ("cancellation_rates", "describe", "room_long", "top_agents"):
+        alone = hotel.CLEANED_ANALYSES[name](spark, odd)
+        assert rows(reports[name]) == rows(alone), name
