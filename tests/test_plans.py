@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import card, ev, games, hotel, retail
-from tests.test_statistics import _kde_reference
+from tests.test_statistics import _direct_histogram
 
 
 @pytest.mark.parametrize("folder", ["medium", "odd"])
@@ -25,7 +25,7 @@ def test_parking_histogram_matches_direct_computation(spark, request, folder):
             + "SELECT required_car_parking_spaces FROM cleaned WHERE required_car_parking_spaces IS NOT NULL"
         ).fetchall()
     ]
-    want = _kde_reference(values, 10)
+    want = _direct_histogram(values, 10)
     got = [tuple(r) for r in hotel.parking_distribution(spark, root).collect()]
     assert [g[0] for g in got] == [w[0] for w in want]
     for g, w in zip(got, want):

@@ -10,7 +10,7 @@ import pytest
 from tally.operators.statistics import describe, exact_quantiles, histogram_density, pearson, to_long
 
 
-def _kde_reference(values: list[float], bins: int) -> list[tuple]:
+def _direct_histogram(values: list[float], bins: int) -> list[tuple]:
     x = np.array(values, dtype=float)
     n, lo, hi = len(x), x.min(), x.max()
     w = (hi - lo) / bins
@@ -43,7 +43,7 @@ def test_histogram_density_matches_direct_computation(spark, values):
     rows = [(float(v),) for v in values] + [(None,)]
     df = spark.createDataFrame(rows, "v double")
     got = [tuple(r) for r in histogram_density(df, "v", bins=10).collect()]
-    want = _kde_reference(values, 10)
+    want = _direct_histogram(values, 10)
     assert len(got) == len(want)
     for g, e in zip(got, want):
         assert g[0] == e[0] and g[3] == e[3]
