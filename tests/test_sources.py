@@ -1,10 +1,14 @@
-"""Delimited-text ingestion on small files built here."""
+"""Delimited-text and workbook ingestion on small files built here."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import zipfile
 
 from tally.plans import hotel
+from tally.sources.schemas import RETAIL_LINES
+from tally.sources.workbooks import read_workbooks
 
 
 def test_unparseable_values_are_reported(spark, scratch_dir):
@@ -28,3 +32,51 @@ def test_unparseable_values_are_reported(spark, scratch_dir):
         ("lead_time", "x12"),
         ("reservation_status_date", "2016-13-01"),
     ]
+
+
+def _tiny_workbook(path: str) -> None:
+    """A made-up two-sheet workbook: inline strings, an absolute sheet target, a skipped cell."""
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+    def text(ref: str, value: str) -> str:
+        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
+
+    lines = (
+        f'<worksheet {ns}><sheetData>'
+        f'<row r="1">{text("A1", "Invoice")}{text("B1", "Quantity")}{text("C1", "Invoice Date")}'
+        f'{text("D1", "Price")}{text("E1", "Customer_ID")}</row>'
+        f'<row r="3">{text("A3", "C1 ")}<c r="B3"><v>-2</v></c><c r="C3"><v>40513.5</v></c>'
+        f'<c r="E3"><v>12000</v></c></row>'
+        f"</sheetData></worksheet>"
+    )
+    other = f'<worksheet {ns}><sheetData><row r="1">{text("A1", "Invoice")}</row>' \
+            f'<row r="2">{text("A2", "ignored")}</row></sheetData></worksheet>'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr(
+            "xl/workbook.xml",
+            f'<workbook {ns} xmlns:r="{rel_ns}"><sheets><sheet name="Other" sheetId="1" r:id="rA"/>'
+            '<sheet name="Lines" sheetId="2" r:id="rB"/></sheets></workbook>',
+        )
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rA" Type="{rel_ns}/worksheet" Target="worksheets/other.xml"/>'
+            f'<Relationship Id="rB" Type="{rel_ns}/worksheet" Target="/xl/worksheets/lines.xml"/>'
+            "</Relationships>",
+        )
+        z.writestr("xl/worksheets/lines.xml", lines)
+        z.writestr("xl/worksheets/other.xml", other)
+
+
+def test_workbook_reader_types_cells_by_declared_schema(spark, scratch_dir):
+    folder = f"{scratch_dir}/books"
+    os.makedirs(folder)
+    _tiny_workbook(f"{folder}/tiny.xlsx")
+    rows = read_workbooks(spark, folder, ["Lines"], RETAIL_LINES).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row["file"], row["sheet"], row["row_number"]) == ("tiny.xlsx", "Lines", 3)
+    assert (row["invoice"], row["quantity"], row["customer_id"]) == ("C1 ", -2, 12000)
+    assert row["invoice_date"] == dt.datetime(2010, 12, 1, 12, 0)
+    assert row["price"] is None and row["description"] is None
