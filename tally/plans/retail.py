@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import starts_with
 from tally.operators.quality import column_profile, fill_missing, null_counts, profile, recode
-from tally.operators.ranking import top_k
+from tally.operators.ranking import top_and_bottom, top_k
 from tally.sources.conform import conform
 from tally.sources.schemas import RETAIL_LINES
 from tally.sources.sinks import output_root, write_table
@@ -114,6 +114,34 @@ COMBINED_PROFILE_SQL = _per_column_sql(
 )
 
 
+def first_last_lines(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` earliest and ``n`` latest combined lines, labelled ``first`` and ``last``.
+
+    Lines are ordered by invoice date, then by every other column, so the
+    cut is the same on every run; a line can be both first and last.
+    """
+    lines = combined(spark, root)
+    ties = [c for c in COLUMNS if c != "invoice_date"]
+    ascending = [F.col("invoice_date").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
+    descending = [F.col("invoice_date").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in ties]]
+    both = top_and_bottom(lines, ascending, descending, n, "position", "first", "last")
+    return both.select("position", *COLUMNS)
+
+
+FIRST_LAST_LINES_SQL = f"""
+WITH combined AS ({COMBINED_SQL})
+(SELECT 'first' AS position, * FROM combined
+ ORDER BY invoice_date ASC NULLS LAST, invoice ASC NULLS LAST, stock_code ASC NULLS LAST,
+          description ASC NULLS LAST, quantity ASC NULLS LAST, price ASC NULLS LAST,
+          customer_id ASC NULLS LAST, country ASC NULLS LAST LIMIT 5)
+UNION ALL
+(SELECT 'last' AS position, * FROM combined
+ ORDER BY invoice_date DESC NULLS LAST, invoice DESC NULLS LAST, stock_code DESC NULLS LAST,
+          description DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST,
+          customer_id DESC NULLS LAST, country DESC NULLS LAST LIMIT 5)
+"""
+
+
 def combined_null_counts(spark: SparkSession, root: str) -> DataFrame:
     """Nulls per column of the combined lines, most first."""
     return null_counts(combined(spark, root)).orderBy(F.desc("nulls"), "column_name")
