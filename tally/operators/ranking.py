@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.joins import bounded_broadcast
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """Exactly ``k`` rows (fewer if fewer exist) by a total order.
@@ -158,9 +160,10 @@ def pareto(
     Rows with a null ``value_col`` are dropped. Tied values share one
     cumulative total. The running sum runs over distinct values (with their
     summed weight), so a value shared by many rows is one row there; rows
-    get it back through an equi-join on the value. The totals are read by
-    several steps, so they are materialised once (see
-    :func:`tally.sources.sinks.materialize`). ``share_col`` is the
+    get it back through an equi-join on the value, broadcast when the number
+    of distinct values is within the broadcast bound. The totals and the
+    cumulative table are read by several steps, so they are materialised once
+    (see :func:`tally.sources.sinks.materialize`). ``share_col`` is the
     percentage of the grand total in hundredths, rounded half away from zero.
     """
     from tally.functions.numeric import round_ratio_units
@@ -168,9 +171,12 @@ def pareto(
 
     valued = materialize(totals.filter(F.col(value_col).isNotNull()))
     distinct_values = valued.groupBy(value_col).agg(F.sum(value_col).alias("_weight"))
-    cumulative = running_sum(
-        distinct_values, value_col, "_weight", cumulative_col, descending=True
-    ).drop("_weight")
+    cumulative = materialize(
+        running_sum(distinct_values, value_col, "_weight", cumulative_col, descending=True).drop("_weight")
+    )
+    # One row per distinct value: broadcast when its size allows, so a value
+    # shared by a large share of the rows is never a hot key of a shuffled join.
+    cumulative = bounded_broadcast(cumulative)
     # The grand total enters once as a column; referencing the subquery
     # inside the rounding expression would plan it once per reference.
     grand = valued.agg(F.sum(value_col)).scalar()
