@@ -114,6 +114,10 @@ def running_sum(
     cut points only affect balance, never the answer. ``partition`` should
     have few distinct values (for example one per column being ranked),
     because the cut points of every partition are broadcast.
+
+    Equal values share a bucket, so callers whose values repeat heavily pass
+    one row per distinct value with its summed weight (as :func:`pareto` and
+    the quantile operators do); then no bucket grows with a hot value.
     """
     parts = list(partition)
     key = -F.col(order_col) if descending else F.col(order_col)
