@@ -115,3 +115,39 @@ def test_hotel_report_equals_the_analyses_run_alone(spark, odd, scratch_dir):
     for name in ("cancellation_rates", "describe", "room_long", "top_agents"):
         alone = hotel.CLEANED_ANALYSES[name](spark, odd)
         assert rows(reports[name]) == rows(alone), name
+
+
+def _write_tables(spark, root: str, tables: dict) -> None:
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_growth_edges_span_zero_non_positive_first_and_undated(spark, scratch_dir):
+    # Made-up filings for the test. Fiscal year F runs April of F-1 to March of F.
+    import datetime as dt
+
+    d = dt.date
+    calendar = [(d(2021, 4, 1), 2022, "Q1"), (d(2022, 4, 1), 2023, "Q1"), (d(2023, 4, 1), 2024, "Q1")]
+    makers = [
+        (d(2021, 4, 1), "4-Wheelers", "A", 100),
+        (d(2023, 4, 1), "4-Wheelers", "A", 400),  # two years later: (400/100)^(1/2) - 1 = 1.0
+        (d(2023, 4, 15), "4-Wheelers", "A", 999_999),  # mid-month: no calendar row, dropped
+        (d(2022, 4, 1), "4-Wheelers", "B", 50),  # one fiscal year only: span 0
+        (d(2021, 4, 1), "4-Wheelers", "C", 0),
+        (d(2023, 4, 1), "4-Wheelers", "C", 10),  # first total 0: not positive
+        (d(2021, 4, 1), "4-Wheelers", "D", None),
+        (d(2022, 4, 1), "2-Wheelers", "E", 5),
+    ]
+    _write_tables(
+        spark,
+        scratch_dir,
+        {
+            "dim_date": (calendar, "date date, fiscal_year int, quarter string"),
+            "sales_by_makers": (makers, "date date, vehicle_category string, maker_name string, sales_count int"),
+        },
+    )
+    corrected = {r["maker_name"]: r["cagr"] for r in ev.maker_cagr(spark, scratch_dir).collect()}
+    assert corrected == {"A": 1.0, "B": None, "C": None, "D": None}
+    reported = {r["maker_name"]: r["cagr"] for r in ev.maker_cagr_as_reported(spark, scratch_dir).collect()}
+    # Zero and null filings are left out; single filings give the max/min ratio over the span.
+    assert reported == {"A": 1.0, "B": None, "C": None}
