@@ -151,3 +151,40 @@ def test_growth_edges_span_zero_non_positive_first_and_undated(spark, scratch_di
     reported = {r["maker_name"]: r["cagr"] for r in ev.maker_cagr_as_reported(spark, scratch_dir).collect()}
     # Zero and null filings are left out; single filings give the max/min ratio over the span.
     assert reported == {"A": 1.0, "B": None, "C": None}
+
+
+def test_penetration_decline_and_peak_low_months_on_edge_filings(spark, scratch_dir):
+    # Made-up state filings for the test.
+    import datetime as dt
+
+    d = dt.date
+    calendar = [(d(2021, 4, 1), 2022, "Q1"), (d(2021, 5, 1), 2022, "Q1"), (d(2023, 4, 1), 2024, "Q1")]
+    states = [
+        (d(2021, 4, 1), "Fell", "2-Wheelers", 1, 3),  # 2022: 1/3
+        (d(2023, 4, 1), "Fell", "2-Wheelers", 333, 1000),  # 2024: 0.333 < 1/3, shown truncated
+        (d(2021, 4, 1), "Flat", "2-Wheelers", 1, 4),
+        (d(2023, 4, 1), "Flat", "4-Wheelers", 2, 8),  # equal rate: not a fall
+        (d(2021, 4, 1), "NoTotal", "2-Wheelers", 5, 0),  # zero denominator: no 2022 rate
+        (d(2023, 4, 1), "NoTotal", "2-Wheelers", 1, 10),
+        (d(2021, 4, 1), "Only2022", "2-Wheelers", 9, 10),
+        (d(2021, 5, 1), "Fell", "2-Wheelers", None, None),  # May 2021 holds only null counts
+    ]
+    _write_tables(
+        spark,
+        scratch_dir,
+        {
+            "dim_date": (calendar, "date date, fiscal_year int, quarter string"),
+            "sales_by_state": (
+                states,
+                "date date, state string, vehicle_category string, electric_vehicles_sold int, total_vehicles_sold int",
+            ),
+        },
+    )
+    fell = [tuple(r) for r in ev.penetration_decline(spark, scratch_dir).collect()]
+    assert fell == [("Fell", 33.33, 33.3)]
+    months = {(r["fiscal_year"], r["season"]): (r["month"], r["ev_sold"]) for r in ev.peak_low_months(spark, scratch_dir).collect()}
+    # May 2021's sum is null and is ignored; April holds 1 + 1 + 5 + 9.
+    assert months == {(2022, "peak"): (4, 16), (2022, "low"): (4, 16), (2024, "peak"): (4, 336), (2024, "low"): (4, 336)}
+    peaks = {r["fiscal_year"]: (r["month"], r["ev_sold"]) for r in ev.peak_month(spark, scratch_dir).collect()}
+    # Taken as reported, a null monthly sum counts as the largest.
+    assert peaks == {2022: (5, None), 2024: (4, 336)}
