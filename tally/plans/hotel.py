@@ -28,7 +28,14 @@ from tally.operators.metrics import (
     to_long,
     with_grand_total,
 )
-from tally.operators.quality import drop_where, duplicate_count, fill_missing, null_counts, profile
+from tally.operators.quality import (
+    column_profile,
+    drop_where,
+    duplicate_count,
+    fill_missing,
+    null_counts,
+    profile,
+)
 from tally.operators.ranking import top_k
 from tally.operators.statistics import describe as describe_columns
 from tally.operators.statistics import histogram_density, mean_interval, pearson
@@ -98,29 +105,27 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profile the raw bookings, clean them and write the cleaned table with step reports.
 
     Writes under ``out`` (default: a new run folder in the session's shared
-    checkpoint folder):
-    ``raw_profile`` (type and non-null count per column), ``raw_nulls``,
-    ``distinct_rows`` (each distinct filled row with its number of copies),
-    ``cleaned`` (the cleaned bookings), ``duplicates`` (repeated rows after
-    filling) and ``steps`` (rows before and after each step). The distinct
-    rows are written once and every later output reads them back, so the
-    full-row shuffle runs once. Cleaning the written table again gives the
-    same rows. Returns the cleaned table.
+    checkpoint folder): ``raw_profile`` (type, row count, non-null and null
+    count per raw column), ``cleaned`` (the cleaned bookings), ``duplicates``
+    (repeated rows after filling) and ``steps`` (rows before and after each
+    step). The full-row shuffle and the one full write happen once, for
+    ``cleaned``; the step counts come from the written profile, the written
+    table, and a de-duplication of the guestless bookings alone, which are
+    few. Cleaning the written table again gives the same rows. Returns the
+    cleaned table.
     """
     base = output_root(spark, out)
     source = raw(spark, root)
-    write_table(profile(source), f"{base}/raw_profile")
-    write_table(null_counts(source), f"{base}/raw_nulls")
-
-    cols = source.columns
-    grouped = fill_gaps(source).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    distinct_rows = write_table(grouped, f"{base}/distinct_rows")
-    table = write_table(drop_where(distinct_rows, _guestless()).select(*cols), f"{base}/cleaned")
-
-    counts = distinct_rows.agg(
-        F.sum("copies").alias("raw"),
-        F.count(F.lit(1)).alias("distinct"),
-        F.count_if(~F.coalesce(_guestless(), F.lit(False))).alias("kept"),
+    profiled = write_table(column_profile(source), f"{base}/raw_profile")
+    filled_rows = fill_gaps(source)
+    table = write_table(drop_where(filled_rows.distinct(), _guestless()), f"{base}/cleaned")
+
+    guestless = filled_rows.filter(F.coalesce(_guestless(), F.lit(False))).distinct()
+    counts = (
+        profiled.agg(F.max("n_rows").alias("raw"))
+        .withColumn("kept", table.agg(F.count(F.lit(1))).scalar())
+        .withColumn("dropped", guestless.agg(F.count(F.lit(1))).scalar())
+        .withColumn("distinct", F.col("kept") + F.col("dropped"))
     )
     write_table(
         counts.select((F.col("raw") - F.col("distinct")).alias("duplicate_rows")), f"{base}/duplicates"
