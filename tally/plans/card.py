@@ -268,23 +268,30 @@ def utilization(spark: SparkSession, root: str) -> DataFrame:
     are averaged per customer before the join, so the join is one row per
     customer on each side.
     """
-    per_customer = (
+    spend_per_customer = (
         _spends(spark, root)
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.sum("spend").alias("_total"), F.count("spend").alias("_n"))
     )
     return (
-        per_customer.join(_customers(spark, root), "customer_id")
+        spend_per_customer.join(_customers(spark, root), "customer_id")
         .withColumn("spend_units", round_ratio_units("_total", "_n"))
         .withColumn("utilization_units", round_ratio_units("spend_units", "avg_income"))
         .drop("_total", "_n")
     )
 
 
-def income_utilization(spark: SparkSession, root: str) -> DataFrame:
+def _per_customer(spark: SparkSession, root: str, per_customer: DataFrame | None) -> DataFrame:
+    """The given per-customer utilization table, or one computed from the raw tables."""
+    return per_customer if per_customer is not None else utilization(spark, root)
+
+
+def income_utilization(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Per customer with spends: income, rounded mean spend and its share of income."""
-    return utilization(spark, root).select(
+    return _per_customer(spark, root, per_customer).select(
         "customer_id",
         "avg_income",
         units_to_double("spend_units").alias("avg_spends"),
@@ -357,9 +364,11 @@ FROM u
 """
 
 
-def utilization_by_customer(spark: SparkSession, root: str) -> DataFrame:
+def utilization_by_customer(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Per-customer utilization as display text, largest unrounded utilization first."""
-    u = utilization(spark, root)
+    u = _per_customer(spark, root, per_customer)
     return u.select(
         "customer_id",
         "avg_income",
@@ -375,9 +384,11 @@ SELECT customer_id, avg_income, {money_text("su")} AS avg_spends,
 """
 
 
-def _utilization_by(spark: SparkSession, root: str, key: str, name: str) -> DataFrame:
+def _utilization_by(
+    spark: SparkSession, root: str, key: str, name: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     return (
-        utilization(spark, root)
+        _per_customer(spark, root, per_customer)
         .groupBy(key)
         .agg(_units_sum_mean("utilization_units").alias("_mean"))
         .orderBy(_desc("_mean"), F.col(key).asc_nulls_last())
@@ -390,24 +401,32 @@ def _utilization_by_sql(key: str, name: str) -> str:
     return f"{_UTIL_CTE}\nSELECT {key}, {percent_text(mean)} AS {name} FROM u GROUP BY {key}\n"
 
 
-def utilization_by_occupation(spark: SparkSession, root: str) -> DataFrame:
+def utilization_by_occupation(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Mean per-customer utilization per occupation, as percentage text, largest first."""
-    return _utilization_by(spark, root, "occupation", "income_utilization_by_occupation")
+    return _utilization_by(spark, root, "occupation", "income_utilization_by_occupation", per_customer)
 
 
-def utilization_by_gender(spark: SparkSession, root: str) -> DataFrame:
+def utilization_by_gender(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Mean per-customer utilization per gender, as percentage text."""
-    return _utilization_by(spark, root, "gender", "income_utilization_by_gender")
+    return _utilization_by(spark, root, "gender", "income_utilization_by_gender", per_customer)
 
 
-def utilization_by_city(spark: SparkSession, root: str) -> DataFrame:
+def utilization_by_city(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Mean per-customer utilization per city as delivered, as percentage text."""
-    return _utilization_by(spark, root, "city", "income_utilization_by_city")
+    return _utilization_by(spark, root, "city", "income_utilization_by_city", per_customer)
 
 
-def utilization_by_age(spark: SparkSession, root: str) -> DataFrame:
+def utilization_by_age(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Mean per-customer utilization per age group, as percentage text."""
-    return _utilization_by(spark, root, "age_group", "income_utilization_by_age_group")
+    return _utilization_by(spark, root, "age_group", "income_utilization_by_age_group", per_customer)
 
 
 UTILIZATION_BY_OCCUPATION_SQL = _utilization_by_sql("occupation", "income_utilization_by_occupation")
@@ -416,10 +435,12 @@ UTILIZATION_BY_CITY_SQL = _utilization_by_sql("city", "income_utilization_by_cit
 UTILIZATION_BY_AGE_SQL = _utilization_by_sql("age_group", "income_utilization_by_age_group")
 
 
-def utilization_by_marital_status(spark: SparkSession, root: str) -> DataFrame:
+def utilization_by_marital_status(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Mean rounded spend (a number) and mean utilization (text) per marital status."""
     return (
-        utilization(spark, root)
+        _per_customer(spark, root, per_customer)
         .groupBy("marital_status")
         .agg(
             _units_sum_mean("spend_units").alias("_spend"),
@@ -441,9 +462,11 @@ FROM u GROUP BY marital_status
 """
 
 
-def _utilization_sums(spark: SparkSession, root: str) -> DataFrame:
+def _utilization_sums(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     return (
-        utilization(spark, root)
+        _per_customer(spark, root, per_customer)
         .groupBy("gender", "age_group", "occupation")
         .agg(
             units_to_double(F.sum("spend_units")).alias("total_spends"),
@@ -452,16 +475,20 @@ def _utilization_sums(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def utilization_rank_gender_age(spark: SparkSession, root: str) -> DataFrame:
+def utilization_rank_gender_age(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Summed rounded spend and utilization per (gender, age group, occupation), ranked within gender and age."""
     w = Window.partitionBy("gender", "age_group").orderBy(_desc("total_income_utilization"))
-    return _utilization_sums(spark, root).withColumn("rank_gender_age", F.rank().over(w))
+    return _utilization_sums(spark, root, per_customer).withColumn("rank_gender_age", F.rank().over(w))
 
 
-def utilization_rank_occupation(spark: SparkSession, root: str) -> DataFrame:
+def utilization_rank_occupation(
+    spark: SparkSession, root: str, per_customer: DataFrame | None = None
+) -> DataFrame:
     """The same summed groups, ranked within each occupation."""
     w = Window.partitionBy("occupation").orderBy(_desc("total_income_utilization"))
-    return _utilization_sums(spark, root).withColumn("rank_occupation", F.rank().over(w))
+    return _utilization_sums(spark, root, per_customer).withColumn("rank_occupation", F.rank().over(w))
 
 
 def _rank_sql(partition: str, name: str) -> str:
@@ -485,10 +512,11 @@ def low_income_utilization(
     max_income: int = 50422,
     bounds: tuple[int, ...] = (35000, 50422, 70000),
     labels: tuple[str, ...] = ("Very Low", "Low Income", "Mid Income", "High Income"),
+    per_customer: DataFrame | None = None,
 ) -> DataFrame:
     """Utilization of customers with income at most ``max_income``, with an income band."""
     return (
-        utilization(spark, root)
+        _per_customer(spark, root, per_customer)
         .filter(F.col("avg_income") <= max_income)
         .select(
             "customer_id",
@@ -730,3 +758,33 @@ WITH t AS (
 SELECT customer_id, total_spend, cumulative_spend, {units_double("pu")} AS cumulative_percentage
 FROM p WHERE pu <= 8000
 """
+
+
+# ---------------------------------------------------------------------------
+# Utilization reports over one per-customer table
+
+# Analyses built on the per-customer utilization, by report name.
+UTILIZATION_ANALYSES = {
+    "income_utilization": income_utilization,
+    "utilization_by_customer": utilization_by_customer,
+    "utilization_by_occupation": utilization_by_occupation,
+    "utilization_by_gender": utilization_by_gender,
+    "utilization_by_city": utilization_by_city,
+    "utilization_by_age": utilization_by_age,
+    "utilization_by_marital_status": utilization_by_marital_status,
+    "utilization_rank_gender_age": utilization_rank_gender_age,
+    "utilization_rank_occupation": utilization_rank_occupation,
+    "low_income_utilization": low_income_utilization,
+}
+
+
+def report(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
+    """Compute the per-customer utilization once, write it, and return every analysis built on it.
+
+    The spends are aggregated per customer and joined to the customers once
+    (one shuffle of the spends); the table is written under ``out`` (default:
+    a new run folder in the session's shared checkpoint folder), and each
+    returned DataFrame reads that written table.
+    """
+    table = write_table(utilization(spark, root), f"{output_root(spark, out)}/utilization")
+    return {name: fn(spark, root, per_customer=table) for name, fn in UTILIZATION_ANALYSES.items()}

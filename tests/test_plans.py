@@ -188,3 +188,12 @@ def test_penetration_decline_and_peak_low_months_on_edge_filings(spark, scratch_
     peaks = {r["fiscal_year"]: (r["month"], r["ev_sold"]) for r in ev.peak_month(spark, scratch_dir).collect()}
     # Taken as reported, a null monthly sum counts as the largest.
     assert peaks == {2022: (5, None), 2024: (4, 336)}
+
+
+def test_card_report_equals_the_analyses_run_alone(spark, odd, scratch_dir):
+    reports = card.report(spark, odd, out=f"{scratch_dir}/card-report")
+    assert set(reports) == set(card.UTILIZATION_ANALYSES)
+    for name, fn in card.UTILIZATION_ANALYSES.items():
+        alone = fn(spark, odd)
+        assert reports[name].columns == alone.columns, name
+        assert Counter(map(tuple, reports[name].collect())) == Counter(map(tuple, alone.collect())), name
