@@ -14,6 +14,7 @@ the ids of chunk and whole text agree.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -164,6 +165,11 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def encode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the token ids of every whole text as an array; none for a null or empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(path))
@@ -192,8 +198,9 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
     return source.mapInArrow(run, source.withColumn("decoded", F.lit("")).schema)
 
 
-def document_round_trip(spark: SparkSession, root: str, path: str) -> DataFrame:
+def document_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Digests of the ids and of the decoded text of every document."""
+    path = path or tokenizer_file("word_bpe_49k.json")
     encoded = encode(read_table(spark, root, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
     return decode(encoded, path).select(
         "doc_id",

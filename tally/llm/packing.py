@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.bpe import encoder, read_definition
+from tally.llm.bpe import encoder, read_definition, tokenizer_file
 from tally.llm.texts import slices
 from tally.sources.tables import read_table
 
@@ -125,9 +125,9 @@ def pack(
     return source.mapInArrow(run, SCHEMA)
 
 
-def packed_documents(spark: SparkSession, root: str, path: str) -> DataFrame:
+def packed_documents(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its ids."""
-    pieces = pack(read_table(spark, root, "documents"), path)
+    pieces = pack(read_table(spark, root, "documents"), path or tokenizer_file("byte_bpe_50k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

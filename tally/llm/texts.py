@@ -50,27 +50,32 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLI
 def with_text_columns(
     df: DataFrame,
     text: str,
-    make: Callable[[pa.Array], dict[str, pa.Array]],
+    make: Callable[..., dict[str, pa.Array]],
     schema: str,
+    beside: str | None = None,
 ) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``make`` computes from slices of the text column.
 
     ``make`` gets an Arrow string array (nulls included) and returns one array
     per new column. A column of ``df`` that has the name of a new one is
-    replaced, whatever its case.
+    replaced, whatever its case. ``beside`` names a column that ``make`` gets as
+    its second argument and that is not part of the result.
     """
     added = StructType.fromDDL(schema)
     taken = {name.lower() for name in added.names}
-    kept = [field for field in df.schema.fields if field.name.lower() not in taken]
+    kept = [field for field in df.schema.fields if field.name.lower() not in taken and field.name != beside]
     names = [field.name for field in kept]
     source = df.select(*(df[name] for name in names))
     at = names.index(text) if text in names and df.schema[text].dataType == StringType() else len(names)
     if at == len(names):
         source = df.select(*(df[name] for name in names), df[text].cast("string").alias("__text"))
+    if beside:
+        source = df.select(*(df[name] for name in names), df[text].cast("string").alias("__text"), df[beside])
+        at = len(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, at):
-            new = make(part.column(at))
+            new = make(part.column(at), part.column(at + 1)) if beside else make(part.column(at))
             yield pa.RecordBatch.from_arrays(
                 [part.column(i) for i in range(len(names))] + [new[name] for name in added.names], names + added.names
             )

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.bpe import encoder, read_definition
+from tally.llm.bpe import encoder, read_definition, tokenizer_file
 from tally.llm.files import read_files, write_blocks
 from tally.llm.texts import slices
 from tally.operators.joins import bounded_broadcast
@@ -138,10 +138,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path).mapInArrow(run, "part int, start long, doc_id long, tokens binary")
 
 
-def document_tokens(spark: SparkSession, root: str, path: str, end_id: int = 2, out: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, root: str, path: str | None = None, end_id: int = 2, out: str | None = None
+) -> DataFrame:
     """Place, length and checksum of every document's tokens, read back from the files written for all of them."""
     folder = f"{output_root(spark, out)}/tokens"
-    write_tokens(read_table(spark, root, "documents"), path, folder, end_id)
+    write_tokens(read_table(spark, root, "documents"), path or tokenizer_file("word_bpe_49k.json"), folder, end_id)
     length = (F.octet_length("tokens") / 4).cast("long").alias("n_tokens")
     found = materialize(read_tokens(spark, folder).select("part", "doc_id", "start", length, F.crc32("tokens").alias("ids_crc32")))
     files = found.groupBy("part").agg(F.sum("n_tokens").alias("n"))
