@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.texts import apart, flat, slices, together, with_text_columns
@@ -66,14 +66,14 @@ def _code_lengths(counts: np.ndarray, min_seen: int) -> np.ndarray:
 def train(
     docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400, symbols: int = 48, min_seen: int = 4
 ) -> Model:
-    """A model from up to ``per_language`` whole texts of each language, picked by their hash.
+    """A model from a sample of about ``per_language`` whole texts of each language.
 
     ``symbols`` bounds the tables (its fourth power, times the languages):
     bytes that are not letters share one symbol, and so do the rarest others.
     """
     labelled = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).alias("lang")).dropna()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = labelled.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sample = labelled.sampleBy("lang", {name: min(1.0, per_language / n) for name, n in sizes.items()}, seed=1)
     grams = sample.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     found = grams.toPandas()
     languages = sorted(found["lang"].unique())
