@@ -17,7 +17,8 @@ import json
 import os
 import unicodedata
 from array import array
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -37,7 +38,7 @@ WORD_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: A chunk ends where the hash of the last sixteen bytes has this many low zero bits: 512 bytes on average.
 CHUNK_BITS = 9
 #: Most words and chunks that a worker remembers; it forgets all of them when it has more.
-REMEMBERED_WORDS, REMEMBERED_CHUNKS = 500_000, 100_000
+REMEMBERED_WORDS, REMEMBERED_CHUNKS = 400_000, 40_000
 
 # Marks the end of a word inside tiktoken; texts are in lower case there, so no text holds it.
 _END = "A"
@@ -64,7 +65,7 @@ class _Memory(dict):
 
 
 class Encoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers, and texts of ids."""
+    """Ids of whole texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str) -> None:
         model = json.loads(definition)
@@ -136,10 +137,6 @@ class Encoder:
             result.append(ids)
         return result
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        """The library's text of every array of ids, special tokens included."""
-        return self.library.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
-
 
 def _chunk_ends(data: np.ndarray) -> np.ndarray:
     """Where chunks end: after bytes whose last sixteen hash to a multiple of two to ``CHUNK_BITS``, between characters."""
@@ -153,6 +150,19 @@ def _chunk_ends(data: np.ndarray) -> np.ndarray:
     return ends[(data[ends] & 0xC0) != 0x80]
 
 
+@lru_cache(4)
+def decoder(definition: str) -> Callable[[list[int]], str]:
+    """The text of a list of ids, special tokens included, as the library gives it.
+
+    A tokenizer without a decoder puts spaces between its tokens.
+    """
+    model = json.loads(definition)
+    if model["decoder"] is not None:
+        return partial(Tokenizer.from_str(definition).decode, skip_special_tokens=False)
+    token = {i: text for text, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model["added_tokens"]}
+    return lambda ids: " ".join([token[i] for i in ids if i in token])
+
+
 @lru_cache(4)
 def encoder(definition: str) -> Encoder:
     """The encoder of a tokenizer's JSON definition, built once per worker."""
@@ -187,11 +197,12 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids") -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(read_definition(path))
     names = [name for name in encoded.columns if name.lower() != "decoded"]
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_of = decoder(shared.value)
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                texts = encoder(shared.value).decode([np.array(own.as_py() or [], np.int64) for own in part.column(ids)])
+                texts = [text_of(own.values.to_numpy().tolist() if own.is_valid else []) for own in part.column(ids)]
                 yield pa.RecordBatch.from_arrays([*part.select(names).columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
     source = encoded.select(*names)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tally.llm.bpe import document_round_trip, encoder, read_definition
+from tally.llm.bpe import decoder, document_round_trip, encoder, read_definition
 
 ODD = [
     None, "", " ", "\n\n a  b\t c ", "Don't STOP 123 l'été!?", "x" * 3000, "é" * 700 + " é ́a", "a\x1cb \x1d c",
@@ -24,7 +24,9 @@ def test_ids_equal_the_library(spark, medium, name):
     own = encoder(read_definition(path))
     found = own.encode(pa.array(texts, pa.string()))
     for text, ids in zip(texts, found, strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+        ids = np.frombuffer(ids, "<u4").tolist()
+        assert ids == library.encode(text or "", add_special_tokens=False).ids, text
+        assert decoder(read_definition(path))(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_digests_of_every_document(spark, odd):
