@@ -15,24 +15,25 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.files import read_files, write_blocks
-from tally.sources.sinks import materialize, output_root
+from tally.sources.sinks import output_root
 from tally.sources.tables import read_table
 
 BREAK = "\r\n"
 RECORD_END = 2 * BREAK
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
-#: Bytes that are read or inflated at a time.
-STEP = 1 << 20
+#: Bytes that are read or inflated at a time, and bytes of records that leave a task together.
+STEP, BATCH = 1 << 16, 1 << 20
 
 INDEX = "part int, offset long, length long, record_id string, record_type string, uri string"
+PAGES = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
 def _digest(payload: Column) -> Column:
@@ -86,11 +87,12 @@ def _inflated(content: memoryview) -> Iterator[bytes]:
         at += len(fed)
         while fed:
             yield stream.decompress(fed, STEP)
-            while stream.unconsumed_tail:
+            while stream.unconsumed_tail and not stream.eof:
                 yield stream.decompress(stream.unconsumed_tail, STEP)
             fed = stream.unused_data
             if stream.eof:
                 stream = zlib.decompressobj(31)
+    yield stream.flush()
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -128,6 +130,22 @@ def member(record: bytes, level: int = 6) -> bytes:
     return packed if packed[-1] == 0 else packed + squeeze(b"")
 
 
+def members(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and first inflated bytes of every gzip member; an empty one belongs to the member before it."""
+    at, last = 0, None
+    while at < len(content):
+        stream, begin, start = zlib.decompressobj(31), at, b""
+        while not stream.eof and at < len(content):
+            fed = content[at : at + STEP]
+            inflated = stream.decompress(fed)
+            start, at = start or inflated, at + len(fed) - len(stream.unused_data)
+        if start and last:
+            yield last
+        last = (begin, at - begin, start) if start or not last else (last[0], at - last[0], last[2])
+    if last:
+        yield last
+
+
 def normalise(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Rewrites the WARC files under ``source`` to ``out/archives`` and returns the index, also written to ``out/index``.
 
@@ -135,66 +153,91 @@ def normalise(spark: SparkSession, source: str, out: str) -> DataFrame:
     length of the record's member, its id, type and address.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, offset = TaskContext.get().partitionId(), 0
-        names = ["part", "offset", "length", "record_id", "record_type", "uri", "member"]
-        types = [pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows, size = [], 0
-                for fields, record in records(_inflated(memoryview(content.as_buffer()))):
-                    packed = member(record)
-                    about = (fields.get(name) for name in ("warc-record-id", "warc-type", "warc-target-uri"))
-                    rows.append((part, offset, len(packed), *about, packed))
-                    offset, size = offset + len(packed), size + len(packed)
-                    if size >= STEP:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                        rows, size = [], 0
-                if rows:
+                held, size = [], 0
+                for _, record in records(_inflated(memoryview(content.as_buffer()))):
+                    held.append(member(record))
+                    size += len(held[-1])
+                    if size >= BATCH:
+                        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["member"])
+                        held, size = [], 0
+                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["member"])
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["part", "offset", "length", "record_id", "record_type", "uri"]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
+        for batch in batches:
+            for part, content in zip(batch.column("part").to_pylist(), batch.column("content"), strict=True):
+                found = members(memoryview(content.as_buffer()))
+                while own := list(islice(found, 1000)):
+                    rows = []
+                    for offset, length, start in own:
+                        fields = _fields(start.partition(RECORD_END.encode())[0])
+                        about = (fields.get(name) for name in ("warc-record-id", "warc-type", "warc-target-uri"))
+                        rows.append((part, offset, length, *about))
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    found = materialize(read_files(spark, source).select("content").mapInArrow(run, f"{INDEX}, member binary"))
-    write_blocks(found, "member", f"{out}/archives")
-    found.drop("member").write.parquet(f"{out}/index")
+    write_blocks(read_files(spark, source).select("content").mapInArrow(rewrite, "member binary"), "member", f"{out}/archives")
+    read_files(spark, f"{out}/archives").mapInArrow(locate, INDEX).write.parquet(f"{out}/index")
     return spark.read.parquet(f"{out}/index")
 
 
-def read_records(spark: SparkSession, out: str, wanted: DataFrame) -> DataFrame:
-    """The records of ``out/archives`` at the index rows ``wanted``: page id, payload size and digest, type and reference.
+def _page(name: str | None) -> int | None:
+    number = (name or "").strip("<>").removeprefix(PAGE)
+    return int(number) if number else None
+
+
+def _described(found: Iterator[tuple[dict[str, str], bytes]]) -> Iterator[pa.RecordBatch]:
+    """A row for every record, in the columns of ``PAGES``."""
+    types, end = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()], RECORD_END.encode()
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    while own := list(islice(found, 1000)):
+        rows = []
+        for fields, record in own:
+            _, answer, payload = record.removesuffix(end).split(end, 2)
+            kind = fields["warc-type"]
+            if kind == "response":
+                size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            else:
+                size, digest = int(_fields(answer)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
+            rows.append((_page(fields["warc-record-id"]), size, digest, kind, _page(fields.get("warc-refers-to"))))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def read_archives(spark: SparkSession, out: str) -> DataFrame:
+    """All records of ``out/archives``: page id, payload size and digest, type and the page that a revisit refers to.
 
     Size and digest of a response are taken from its payload, those of a
     revisit from its head.
     """
-    places = wanted.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
-    def page(name: str | None) -> int | None:
-        number = (name or "").strip("<>").removeprefix(PAGE)
-        return int(number) if number else None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                yield from _described(records(_inflated(memoryview(content.as_buffer()))))
+
+    return read_files(spark, f"{out}/archives").select("content").mapInArrow(run, PAGES)
+
+
+def read_records(spark: SparkSession, out: str, wanted: DataFrame) -> DataFrame:
+    """The records at the index rows ``wanted``, in the columns of ``read_archives``; no other record is inflated."""
+    places = wanted.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, own in zip(batch.column("content"), batch.column("places"), strict=True):
-                data, rows = memoryview(content.as_buffer()), []
-                for place in own.as_py():
-                    [(fields, record)] = records(_inflated(data[place["offset"] : place["offset"] + place["length"]]))
-                    _, answer, payload = record.removesuffix(RECORD_END.encode()).split(RECORD_END.encode(), 2)
-                    kind = fields["warc-type"]
-                    if kind == "response":
-                        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                    else:
-                        size = int(_fields(answer)["content-length"])
-                        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-                    rows.append((page(fields["warc-record-id"]), size, digest, kind, page(fields.get("warc-refers-to"))))
-                types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-                names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return read_files(spark, f"{out}/archives").join(places, "part").select("content", "places").mapInArrow(run, schema)
+                data = memoryview(content.as_buffer())
+                members = (data[place["offset"] : place["offset"] + place["length"]] for place in own.as_py())
+                yield from _described(record for member_ in members for record in records(_inflated(member_)))
+
+    return read_files(spark, f"{out}/archives").join(places, "part").select("content", "places").mapInArrow(run, PAGES)
 
 
 def archived_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every page as read back from normalised archives of the whole table."""
     folder = f"{output_root(spark, out)}/warc"
     write_stream(read_table(spark, root, "pages"), f"{folder}/streams")
-    return read_records(spark, folder, normalise(spark, f"{folder}/streams", folder))
+    normalise(spark, f"{folder}/streams", folder)
+    return read_archives(spark, folder)

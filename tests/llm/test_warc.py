@@ -5,7 +5,7 @@ import glob
 import gzip
 import hashlib
 
-from tally.llm.warc import RECORD_END, archived_pages, member, normalise, read_records, records, write_stream
+from tally.llm.warc import RECORD_END, _inflated, archived_pages, member, normalise, read_records, records, write_stream
 
 
 def expected(pages):
@@ -43,3 +43,10 @@ def test_members_end_with_zero():
     for size in (0, 10, 1 << 24, (1 << 24) + 5):
         packed = member(b"a" * size, 1)
         assert packed[-1] == 0 and len(gzip.decompress(packed)) == size
+
+
+def test_many_members_are_read_in_steps():
+    html = [("a" * size + f"{size}").encode() for size in range(0, 200_000, 997)]
+    made = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(x), x) for x in html]
+    for content in (b"".join(member(r) for r in made), gzip.compress(b"".join(made))):
+        assert [record for _, record in records(_inflated(memoryview(content)))] == made
