@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.texts import apart, byte_set, flat, slices, span_hashes, together, with_text_columns, words
+from tally.operators.joins import bounded_broadcast
 from tally.sources.sinks import materialize
 from tally.sources.tables import read_table
 
@@ -37,6 +38,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Words on each side of an entity that count as its surroundings.
 NEAR = 8
 FILTER_BITS = 1 << 23
+#: Up to so many texts with telling terms, the terms go to the texts; beyond, texts and terms meet in a shuffled join.
+MOST_SENT = 100_000
 SCHEMA = (
     "text string, n_email long, n_ip long, n_card long, n_phone long, n_term long, base_spans string, spans string"
 )
@@ -230,7 +233,8 @@ def sanitise(docs: DataFrame, text: str = "text", generalise: float = 0.8, remov
         return with_text_columns(docs, text, lambda texts: _sanitised(texts, None, remove), SCHEMA)
     held = _listed(docs, text, bits, by_text=True).select("term", F.col("n").alias("__key")).distinct().join(telling, "term")
     held = held.groupBy("__key").agg(F.collect_list(F.struct("term", "disclosure")).alias("__terms"))
-    joined = docs.withColumn("__key", F.xxhash64(F.col(text).cast("string"))).join(held, "__key", "left").drop("__key")
+    keyed = docs.withColumn("__key", F.xxhash64(F.col(text).cast("string")))
+    joined = keyed.join(bounded_broadcast(materialize(held), MOST_SENT), "__key", "left").drop("__key")
     return with_text_columns(joined, text, lambda texts, terms: _sanitised(texts, terms, remove), SCHEMA, "__terms")
 
 
