@@ -8,4 +8,4 @@ sales, hotel bookings and retail returns. ``tally.sources`` reads and writes
 the tables those analyses use.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "sources"]

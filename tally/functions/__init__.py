@@ -5,7 +5,6 @@ from tally.functions.numeric import (
     as_percent,
     band,
     decimal_text,
-    exact_mean_units,
     round_ratio_units,
     trunc_ratio_units,
     units_to_double,
@@ -17,7 +16,6 @@ __all__ = [
     "as_percent",
     "band",
     "decimal_text",
-    "exact_mean_units",
     "month_order",
     "round_ratio_units",
     "starts_with",

@@ -56,11 +56,6 @@ def trunc_ratio_units(num: Column | str, den: Column | str, places: int = 2) ->
     return F.when(negative, -magnitude).otherwise(magnitude)
 
 
-def exact_mean_units(total: Column | str, count: Column | str, places: int = 2) -> Column:
-    """Rounded mean from an exact integer ``total`` and ``count``; null for an empty group."""
-    return round_ratio_units(total, count, places)
-
-
 def units_to_double(units: Column | str, places: int = 2) -> Column:
     """The number a unit count stands for, as a double (nearest double to the exact value)."""
     return _col(units).cast("double") / F.lit(10**places).cast("double")

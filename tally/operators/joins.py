@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 # Dimension tables up to this many rows are shipped to every task instead of
 # shuffling the fact side; a calendar or a code table is far below it.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows and ``max_bytes`` as text, else unchanged.
 
     The check reads at most ``max_rows + 1`` rows in one small job. Above the
     bound the join falls back to whatever Spark plans (a shuffled join, or a
     broadcast chosen at run time by adaptive execution from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, held = df.limit(max_rows + 1).agg(F.count("*"), F.sum(size)).first()
+    return F.broadcast(df) if rows <= max_rows and (held or 0) <= max_bytes else df

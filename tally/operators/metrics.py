@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.sources.sinks import materialize
+
 
 def frequencies(df: DataFrame, cols: Sequence[str], name: str = "bookings") -> DataFrame:
     """Rows per value combination, null keys dropped (the pandas ``value_counts`` rule)."""
@@ -22,13 +24,13 @@ def share_of_total(
 ) -> DataFrame:
     """Rows per group and their percentage of all rows (unrounded double).
 
-    The denominator is every input row, null keys included; it is computed as
-    a scalar subquery, so no row is shuffled to meet it.
+    The denominator is every input row, null keys included. The input is
+    grouped once; the total comes from the materialised group counts.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    groups = frequencies(df, keys, count_name) if drop_null_keys else (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    )
+    groups = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)))
+    total = groups.agg(F.sum(count_name)).scalar()
+    if drop_null_keys:
+        groups = groups.dropna(subset=list(keys))
     return groups.withColumn(pct_name, F.col(count_name) * F.lit(100.0) / total)
 
 
@@ -118,13 +120,16 @@ def to_long(
 def covers_all(
     df: DataFrame, key: str, item: Column, universe: DataFrame, name: str
 ) -> DataFrame:
-    """Keys whose distinct ``item`` count equals the distinct count of ``universe``'s only column.
+    """Keys that have every non-null value of ``universe``'s only column among their ``item``, with how many those are.
 
-    Relational division by counting; the universe count is a scalar subquery.
+    Relational division by counting: items outside the universe do not count.
     """
-    target = universe.agg(F.count_distinct(F.col(universe.columns[0]))).scalar()
+    wanted = universe.select(F.col(universe.columns[0]).alias("_item")).distinct()
+    target = wanted.agg(F.count("_item")).scalar()
     return (
-        df.groupBy(key)
-        .agg(F.count_distinct(item).alias(name))
+        df.select(key, item.alias("_item"))
+        .join(wanted, "_item", "left_semi")
+        .groupBy(key)
+        .agg(F.count_distinct("_item").alias(name))
         .filter(F.col(name) == target)
     )

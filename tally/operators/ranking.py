@@ -25,19 +25,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def rank_within(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    dense: bool = False,
-) -> DataFrame:
-    """Rank rows within ``partition`` (gaps after ties, or dense)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    fn = F.dense_rank() if dense else F.rank()
-    return df.withColumn(name, fn.over(w))
-
-
 def top_k_per_group(
     df: DataFrame,
     partition: Sequence[str],
@@ -158,6 +145,7 @@ def pareto(
     value_col: str,
     cumulative_col: str = "cumulative",
     share_col: str = "cumulative_share_units",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Attach the cumulative total of all values at or above each row's, and its share.
 
@@ -169,24 +157,23 @@ def pareto(
     cumulative table are read by several steps, so they are materialised once
     (see :func:`tally.sources.sinks.materialize`). ``share_col`` is the
     percentage of the grand total in hundredths, rounded half away from zero.
+    With ``at_most``, values with a larger share are cut before rows join.
     """
     from tally.functions.numeric import round_ratio_units
     from tally.sources.sinks import materialize
 
     valued = materialize(totals.filter(F.col(value_col).isNotNull()))
     distinct_values = valued.groupBy(value_col).agg(F.sum(value_col).alias("_weight"))
-    cumulative = materialize(
-        running_sum(distinct_values, value_col, "_weight", cumulative_col, descending=True).drop("_weight")
-    )
-    # One row per distinct value: broadcast when its size allows, so a value
-    # shared by a large share of the rows is never a hot key of a shuffled join.
-    cumulative = bounded_broadcast(cumulative)
     # The grand total enters once as a column; referencing the subquery
     # inside the rounding expression would plan it once per reference.
-    grand = valued.agg(F.sum(value_col)).scalar()
-    return (
-        valued.join(cumulative, value_col)
-        .withColumn("_grand", grand)
+    cumulative = (
+        running_sum(distinct_values, value_col, "_weight", cumulative_col, descending=True)
+        .withColumn("_grand", valued.agg(F.sum(value_col)).scalar())
         .withColumn(share_col, round_ratio_units(F.col(cumulative_col) * 100, F.col("_grand")))
-        .drop("_grand")
+        .drop("_weight", "_grand")
     )
+    if at_most is not None:
+        cumulative = cumulative.filter(F.col(share_col) <= at_most)
+    # One row per distinct value: broadcast when its size allows, so a value
+    # shared by a large share of the rows is never a hot key of a shuffled join.
+    return valued.join(bounded_broadcast(materialize(cumulative)), value_col)

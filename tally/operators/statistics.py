@@ -50,10 +50,9 @@ def to_long(df: DataFrame, columns: Sequence[str], key: str = "column_name", val
 def value_counts(long: DataFrame, key: str, value: str, weight: str = "_k") -> DataFrame:
     """Rows per (key, value): the one pass over the data that quantiles and moments share.
 
-    When the session names a checkpoint folder, the counts are checkpointed
-    there (a reliable write, one row per distinct value), so the later steps
-    read them back instead of recomputing the scan, and a lost executor does
-    not send them back to the raw data.
+    The counts are checkpointed (a reliable write, one row per distinct
+    value), so the later steps read them back instead of recomputing the scan,
+    and a lost executor does not send them back to the raw data.
     """
     return materialize(long.groupBy(key, value).agg(F.count(F.lit(1)).alias(weight)))
 
@@ -131,18 +130,20 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: n, mean, std (sample), min, p25, p50, p75, max, in the order of ``columns``.
 
     The table is read once, into counts per (column, value); moments and
-    exact quartiles both come from those counts.
+    exact quartiles both come from those counts. A column that holds only
+    nulls has n = 0 and null figures.
     """
     counts = value_counts(to_long(df, columns), "column_name", "value")
     moments = moments_from_counts(counts, "column_name", "value", "_k")
     quartiles = quantiles_from_counts(
         counts, "column_name", "value", "_k", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    listed = F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("_order", "column_name")
     return (
-        moments.join(quartiles, "column_name")
-        .select("column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
-        .orderBy(order)
+        df.sparkSession.range(1).select(listed)
+        .join(moments.join(quartiles, "column_name"), "column_name", "left")
+        .orderBy("_order")
+        .select("column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "std", "min", "p25", "p50", "p75", "max")
     )
 
 
@@ -172,11 +173,14 @@ def histogram_density(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     happens and the cost follows the number of distinct values.
     """
     values = df.select(F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    stats = values.agg(
-        F.count("x").alias("n"),
+    counted = materialize(values.groupBy("x").agg(F.count(F.lit(1)).alias("k")))
+    n, mean = F.sum("k"), F.sum(F.col("k") * F.col("x")) / F.sum("k")
+    off = counted.withColumn("_mean", counted.agg(mean).scalar())
+    stats = off.agg(
+        F.coalesce(n, F.lit(0)).alias("n"),
         F.min("x").alias("lo"),
         F.max("x").alias("hi"),
-        F.stddev_samp("x").alias("s"),
+        F.when(n >= 2, F.sqrt(F.sum(F.col("k") * F.pow(F.col("x") - F.col("_mean"), 2)) / (n - 1))).alias("s"),
     )
     # One-row statistics enter the per-value work as scalar subqueries,
     # evaluated once, so no join is needed.
@@ -186,7 +190,6 @@ def histogram_density(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     bandwidth = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     h = stats.select(F.when(bandwidth > 0, bandwidth).alias("h")).scalar()
 
-    counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("k"))
     # Higher-order functions cannot hold subqueries, so the scalars become
     # columns first (evaluated once, then constant per row).
     framed = counted.select("x", "k", n.alias("_n"), lo.alias("_lo"), w.alias("_w"), h.alias("_h"))

@@ -30,7 +30,7 @@ from tally.plans.sqltext import money_text, percent_text, r2_units, units_double
 from tally.sources.conform import conform
 from tally.sources.schemas import CUSTOMERS, MAX_LENGTHS, SPENDS
 from tally.sources.sinks import materialize, output_root, publish, write_table
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, table_path
 
 CUSTOMERS_TABLE = "card_customers"
 SPENDS_TABLE = "card_spends"
@@ -211,14 +211,10 @@ def median_income(spark: SparkSession, root: str) -> DataFrame:
     the mean. ``median_income`` is rounded half away from zero.
     """
     incomes = _customers(spark, root).select("avg_income")
-    n = incomes.agg(F.count(F.lit(1))).scalar()
-    counts = materialize(
-        incomes.filter(F.col("avg_income").isNotNull())
-        .groupBy("avg_income")
-        .agg(F.count(F.lit(1)).alias("_k"))
-    )
+    counts = materialize(incomes.groupBy("avg_income").agg(F.count(F.lit(1)).alias("_k")))
+    n = counts.agg(F.coalesce(F.sum("_k"), F.lit(0))).scalar()
     ranged = (
-        running_sum(counts, "avg_income", "_k", "_upto")
+        running_sum(counts.filter(F.col("avg_income").isNotNull()), "avg_income", "_k", "_upto")
         .withColumn("_from", F.col("_upto") - F.col("_k"))
         .withColumn("_n", n)
     )
@@ -319,13 +315,14 @@ SELECT customer_id, avg_income, {units_double("su")} AS avg_spends,
 def income_utilization_function(spark: SparkSession, root: str) -> DataFrame:
     """Register the per-customer utilization as a SQL table function and call it.
 
-    ``get_avg_income_utilization()`` is (re)defined over session views of the
-    two tables, so SQL callers can join it like a table and each call reads
-    the tables as they are then. Returns the function's rows, whose columns
+    ``get_avg_income_utilization()`` is (re)defined over the files of the two
+    tables, so SQL callers can join it like a table and each call reads the
+    tables as they are then, rows added later included. Returns the function's rows, whose columns
     carry the ``out_`` prefix.
     """
-    _customers(spark, root).createOrReplaceTempView(f"{UTILIZATION_FUNCTION}_customers")
-    _spends(spark, root).createOrReplaceTempView(f"{UTILIZATION_FUNCTION}_spends")
+    customers, spends = (
+        f"parquet.`{table_path(root, name).replace('`', '``')}`" for name in (CUSTOMERS_TABLE, SPENDS_TABLE)
+    )
     spark.sql(
         f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {UTILIZATION_FUNCTION}()
@@ -335,13 +332,13 @@ RETURN
 WITH s AS (
   SELECT customer_id, CAST(sum(spend) AS DECIMAL(38,0)) AS total,
          CAST(count(spend) AS DECIMAL(38,0)) AS n
-  FROM {UTILIZATION_FUNCTION}_spends WHERE customer_id IS NOT NULL GROUP BY customer_id
+  FROM {spends} WHERE customer_id IS NOT NULL GROUP BY customer_id
 ), a AS (
   SELECT c.customer_id, c.avg_income,
          CASE WHEN s.n > 0 THEN
            (CASE WHEN s.total < 0 THEN -1 ELSE 1 END) * ((200 * abs(s.total) + s.n) div (2 * s.n))
          END AS su
-  FROM s JOIN {UTILIZATION_FUNCTION}_customers c ON c.customer_id = s.customer_id
+  FROM s JOIN {customers} c ON c.customer_id = s.customer_id
 ), b AS (
   SELECT customer_id, avg_income, CAST(su AS DECIMAL(38,0)) AS su,
          CAST(avg_income AS DECIMAL(38,0)) AS inc FROM a
@@ -728,8 +725,7 @@ def pareto_customers(spark: SparkSession, root: str, limit_pct: int = 80) -> Dat
     """
     totals = _spends(spark, root).groupBy("customer_id").agg(F.sum("spend").alias("total_spend"))
     return (
-        pareto(totals, "total_spend", "cumulative_spend", "_share")
-        .filter(F.col("_share") <= limit_pct * 100)
+        pareto(totals, "total_spend", "cumulative_spend", "_share", at_most=limit_pct * 100)
         .select(
             "customer_id",
             "total_spend",

@@ -12,9 +12,8 @@ aggregates the filings in one shuffle keyed by what it reports (maker, state,
 quarter, ...); partial aggregation before that shuffle absorbs the dozen
 large makers. Windows and top-k cuts run only over those aggregates.
 
-For calendar-bounded inputs the filings scan also carries a date-range filter
-(the fiscal year runs April to March and is named by the year it ends in), so
-Parquet row groups outside the range are skipped.
+For chosen fiscal years the filings scan also carries the first and last date
+that the calendar gives those years, so Parquet row groups outside are skipped.
 
 Analyses named ``..._as_reported`` keep the original report's arithmetic
 (growth from single filings, pooled calendar years); their plain-named
@@ -60,13 +59,6 @@ def _calendar(spark: SparkSession, root: str) -> DataFrame:
     return bounded_broadcast(cal)
 
 
-def _fiscal_bounds(first: int, last: int) -> Column:
-    """Dates of fiscal years ``first`` to ``last``: April of ``first - 1`` up to March of ``last``."""
-    return (F.col("date") >= F.lit(dt.date(first - 1, 4, 1))) & (
-        F.col("date") < F.lit(dt.date(last, 4, 1))
-    )
-
-
 def _calendar_year_bounds(first: int, last: int) -> Column:
     return (F.col("date") >= F.lit(dt.date(first, 1, 1))) & (
         F.col("date") < F.lit(dt.date(last + 1, 1, 1))
@@ -80,8 +72,9 @@ def _fiscal(
     cal = _calendar(spark, root)
     if first is not None:
         last = first if last is None else last
-        facts = facts.filter(_fiscal_bounds(first, last))
         cal = cal.filter(F.col("fiscal_year").between(first, last))
+        begin, end = cal.agg(F.min("date")).scalar(), cal.agg(F.max("date")).scalar()
+        facts = facts.filter((F.col("date") >= begin) & (F.col("date") <= end))
     return facts.join(cal, "date")
 
 
@@ -101,6 +94,8 @@ def load_filings(spark: SparkSession, root: str, out: str | None = None) -> Data
     the calendar) are written to ``filings_quarantine`` with the table name
     and reason; the others go to ``maker_filings`` and ``state_filings`` with
     fiscal_year and quarter. Repeated rows, nulls, case and spacing are kept.
+    Values that do not fit the declared types are listed, with the row's keys
+    as delivered, in ``maker_filings_rejects`` and ``state_filings_rejects``.
     Returns the written state filings.
     """
     base = output_root(spark, out)
@@ -110,12 +105,13 @@ def load_filings(spark: SparkSession, root: str, out: str | None = None) -> Data
 
     quarantined = []
     written = {}
-    for table, schema, name in (
-        (MAKERS_TABLE, SALES_BY_MAKERS, "maker_filings"),
-        (STATES_TABLE, SALES_BY_STATE, "state_filings"),
+    for table, schema, name, keys in (
+        (MAKERS_TABLE, SALES_BY_MAKERS, "maker_filings", ("date", "vehicle_category", "maker_name")),
+        (STATES_TABLE, SALES_BY_STATE, "state_filings", ("date", "vehicle_category", "state")),
     ):
-        rows = conform(read_table(spark, root, table), schema).data
-        dated = rows.join(small_cal, "date", "left").withColumn("_dated", F.col("fiscal_year").isNotNull())
+        rows = conform(read_table(spark, root, table), schema, report_keys=keys)
+        write_table(rows.rejects, f"{base}/{name}_rejects")
+        dated = rows.data.join(small_cal, "date", "left").withColumn("_dated", F.col("fiscal_year").isNotNull())
         written[name] = write_table(dated.filter("_dated").drop("_dated"), f"{base}/{name}")
         quarantined.append(
             dated.filter(~F.col("_dated"))

@@ -39,6 +39,7 @@ from tally.operators.quality import (
 from tally.operators.ranking import top_k
 from tally.operators.statistics import describe as describe_columns
 from tally.operators.statistics import histogram_density, mean_interval, pearson
+from tally.sources.conform import conform
 from tally.sources.delimited import NULL_TOKENS, read_delimited
 from tally.sources.schemas import HOTEL_BOOKINGS
 from tally.sources.sinks import output_root, write_table
@@ -105,7 +106,8 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Profile the raw bookings, clean them and write the cleaned table with step reports.
 
     Writes under ``out`` (default: a new run folder in the session's shared
-    checkpoint folder): ``raw_profile`` (type, row count, non-null and null
+    checkpoint folder): ``rejects`` (values that do not fit the declared
+    types, which count as missing from then on), ``raw_profile`` (type, row count, non-null and null
     count per raw column), ``cleaned`` (the cleaned bookings), ``duplicates``
     (repeated rows after filling) and ``steps`` (rows before and after each
     step). The full-row shuffle and the one full write happen once, for
@@ -115,7 +117,9 @@ def clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     cleaned table.
     """
     base = output_root(spark, out)
-    source = raw(spark, root)
+    typed = conform(read_table(spark, root, TABLE), HOTEL_BOOKINGS)
+    write_table(typed.rejects, f"{base}/rejects")
+    source = typed.data
     profiled = write_table(column_profile(source), f"{base}/raw_profile")
     filled_rows = fill_gaps(source)
     table = write_table(drop_where(filled_rows.distinct(), _guestless()), f"{base}/cleaned")
@@ -162,8 +166,8 @@ def ingest_csv(
 
     ``null_tokens`` are read as missing values; other values that do not
     parse to their declared type become null and are written, one row per
-    value, to ``csv_rejects`` under ``out`` (default: the session's shared
-    checkpoint folder). Returns the parsed rows; spaces are kept.
+    value with its file and row, to ``csv_rejects`` under ``out`` (default: the
+    session's shared checkpoint folder). Returns the parsed rows; spaces are kept.
     """
     parsed = read_delimited(spark, path, HOTEL_BOOKINGS, null_tokens)
     write_table(parsed.rejects, f"{output_root(spark, out)}/csv_rejects")
@@ -405,11 +409,14 @@ WHERE customer_type IS NOT NULL AND hotel IS NOT NULL GROUP BY customer_type, ho
 def year_matrix(
     spark: SparkSession,
     root: str,
-    hotels: tuple[str, ...] = ("City Hotel", "Resort Hotel"),
+    hotels: tuple[str, ...] | None = None,
     bookings: DataFrame | None = None,
 ) -> DataFrame:
-    """Arrival year by hotel booking counts, one column per listed hotel; absent cells stay null."""
+    """Arrival year by hotel booking counts, one column per listed (else every) hotel; absent cells stay null."""
     b = _bookings(spark, root, bookings)
+    if hotels is None:
+        names = (raw(spark, root) if bookings is None else bookings).select("hotel").dropna().distinct()
+        hotels = tuple(row["hotel"] for row in names.orderBy("hotel").collect())
     return crosstab(b, ["arrival_date_year"], "hotel", hotels, fill_zero=False).orderBy("arrival_date_year")
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import posixpath
 import re
 import zipfile
@@ -146,7 +147,7 @@ def _convert(value, is_text: bool, dtype):
 def _read_sheet(
     content: bytes, file_name: str, sheet: str, schema: StructType
 ) -> Iterator[list[tuple]]:
-    """Batches of output rows (file, sheet, row_number, *declared columns) of one sheet."""
+    """Batches of output rows (file, sheet, row_number, *declared columns, rejected) of one sheet."""
     book = zipfile.ZipFile(io.BytesIO(content))
     part = _sheet_part(book, sheet)
     if part is None:
@@ -179,14 +180,19 @@ def _read_sheet(
                     if target is not None:
                         positions[target] = col
                 continue
-            values = [None] * len(schema.fields)
+            values, rejected = [None] * len(schema.fields), {}
             for target, col in positions.items():
                 if col in cells:
                     value, is_text = cells[col]
-                    values[target] = _convert(value, is_text, schema.fields[target].dataType)
-            if all(v is None for v in values):
+                    try:
+                        values[target] = _convert(value, is_text, schema.fields[target].dataType)
+                    except (ValueError, OverflowError):
+                        pass  # reported below
+                    if values[target] is None and value is not None:
+                        rejected[schema.fields[target].name] = str(value)
+            if not rejected and all(v is None for v in values):
                 continue
-            batch.append((file_name, sheet, row_no, *values))
+            batch.append((file_name, sheet, row_no, *values, json.dumps(rejected) if rejected else None))
             if len(batch) >= _BATCH_ROWS:
                 yield batch
                 batch = []
@@ -208,16 +214,18 @@ def _pandas_dtype(dtype) -> str:
 
 
 def read_workbooks(
-    spark: SparkSession, path: str, sheets: Sequence[str], schema: StructType
+    spark: SparkSession, path: str, sheets: Sequence[str], schema: StructType, rejected: str | None = None
 ) -> DataFrame:
     """Rows of the named sheets of every ``.xlsx`` file under ``path``, in ``schema``, tagged.
 
     Output columns: file (the workbook's name), sheet, row_number (1-based,
     header is row 1), then the declared columns. Headers match declared
     names ignoring case, spaces and underscores; sheets with other names are
-    ignored; empty cells are null, and fully empty rows are skipped.
+    ignored; empty cells are null, and fully empty rows are skipped. A value
+    that does not fit its declared type is null; ``rejected`` names a further
+    column for those of a row, as a JSON object of column and value.
     """
-    out_schema = StructType([*TAGS, *schema.fields])
+    parsed = StructType([*TAGS, *schema.fields, StructField("__rejected", StringType())])
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
@@ -226,19 +234,19 @@ def read_workbooks(
         .select(
             F.element_at(F.split("path", "/"), -1).alias("file"),
             "content",
-            F.explode(F.array(*[F.lit(s) for s in sheets])).alias("sheet"),
         )
     )
-    dtypes = [_pandas_dtype(f.dataType) for f in out_schema.fields]
-    names = [f.name for f in out_schema.fields]
+    dtypes = [_pandas_dtype(f.dataType) for f in parsed.fields]
+    names = parsed.names
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for file_name, content, sheet in zip(pdf["file"], pdf["content"], pdf["sheet"]):
+            for file_name, content, sheet in ((f, c, s) for f, c in zip(pdf["file"], pdf["content"]) for s in sheets):
                 for rows in _read_sheet(bytes(content), file_name, sheet, schema):
                     cols = list(zip(*rows))
                     yield pd.DataFrame(
                         {n: pd.Series(c, dtype=d) for n, c, d in zip(names, cols, dtypes)}
                     )
 
-    return files.mapInPandas(parse, out_schema)
+    rows = files.mapInPandas(parse, parsed)
+    return rows.withColumnRenamed("__rejected", rejected) if rejected else rows.drop("__rejected")

@@ -147,7 +147,7 @@ def test_shares_rates_rollup_and_crosstab(spark):
 
 
 def test_covers_all_is_relational_division(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 1), ("c", 1), ("c", 2)], "k string, i int")
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 1), ("c", 1), ("c", 2), ("d", 1), ("d", 3)], "k string, i int")
     universe = spark.createDataFrame([(1,), (2,), (2,)], "i int")
     got = sorted(r["k"] for r in covers_all(df, "k", F.col("i"), universe, "n").collect())
     assert got == ["a", "c"]
