@@ -11,7 +11,8 @@
    then every pair whose ends are not connected yet.
 
 Lists are read in a random order of their own. A list of up to ``WINDOW``
-classes is compared pair by pair. In a longer one (a phrase that many
+classes is compared pair by pair; of several such lists with the same classes
+only the one of the smallest value is read, as all would tell the same pairs. In a longer one (a phrase that many
 documents share, or a large family of copies) each class meets the ``WINDOW``
 classes before it, and a long list is dealt over several tasks. The classes of
 a common phrase that are alike also meet in the lists of their other values.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import components
 from tally.llm.texts import flat, mixed, slices, span_hashes, window_hashes, words
+from tally.operators.joins import bounded_broadcast
 from tally.sources.sinks import materialize
 from tally.sources.tables import read_table
 
@@ -198,7 +200,11 @@ def near_duplicates(
     )
 
     entries = classes.select("id", F.explode("listed").alias("value"))
-    lists = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
+    members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    lists = entries.groupBy("value").agg(F.count("*").alias("length"), *members).where("length > 1")
+    own = F.when(F.col("length") > WINDOW, F.col("value")).alias("own")
+    smallest = F.min(F.struct(F.col("value") < 0, "value"))["value"]  # hashes are unsigned
+    lists = lists.groupBy("length", "members_0", "members_1", own).agg(smallest.alias("value")).select("value", "length")
     part = F.pmod(F.xxhash64("value", "id"), F.ceil(F.col("length") / LIST_PART)).alias("part")
     shared = entries.join(lists, "value").select("id", "value", part)
     shared = shared.join(classes.select("id", "n_shingles", "sketch"), "id")
@@ -207,7 +213,8 @@ def near_duplicates(
     likely = materialize(likely.groupBy("a", "b").agg(F.max("share").alias("share")))
 
     ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(source.join(ends, "id").dropDuplicates(["id"]).mapInArrow(_sets(width), "id long, shingles binary"))
+    linked = source.join(bounded_broadcast(materialize(ends)), "id")
+    sets = materialize(linked.mapInArrow(_sets(width), "id long, shingles binary").dropDuplicates(["id"]))
     place = [F.row_number().over(Window.partitionBy(end).orderBy(F.desc("share"), "a", "b")) for end in ("a", "b")]
     ranked = likely.select("a", "b", F.least(*place).alias("place"))
     links = _confirm(ranked.where(F.col("place") <= BEST), sets, threshold)
