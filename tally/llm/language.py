@@ -10,7 +10,10 @@ entries, and the shortest code names the language.
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -133,14 +136,20 @@ def predict(texts: pa.Array, model: Model) -> dict[str, pa.Array]:
     }
 
 
+@lru_cache(1)
+def _unpacked(model: bytes) -> Model:
+    return pickle.loads(zlib.decompress(model))
+
+
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, its probability if all languages are equally likely.
 
     A text that is null or has no letter is ``und`` with score 0; of equally
     short codes the first language by name wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, text, lambda texts: predict(texts, shared.value), SCHEMA)
+    # Most contexts are never seen and have equal code lengths, so the tables shrink a lot on their way to the tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(zlib.compress(pickle.dumps(model), 1))
+    return with_text_columns(docs, text, lambda texts: predict(texts, _unpacked(shared.value)), SCHEMA)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
