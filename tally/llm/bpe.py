@@ -1,7 +1,8 @@
 """Subword encoding with chunks that documents share, and decoding.
 
 The tokenizer comes as its JSON definition; ids are those of the tokenizers
-library. Merges run in tiktoken on the same vocabulary, several times as fast.
+library. Merges run in tiktoken on the same vocabulary, several times as fast;
+of lower-case vocabularies only for words in ASCII.
 
 Texts that copy passages from each other repeat most of their encoding work.
 A rolling hash over the bytes therefore cuts every text where its content says
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -89,7 +89,9 @@ class Encoder:
         self.chunk = _Memory(self._chunk, REMEMBERED_CHUNKS)
 
     def _word(self, word: str) -> bytes:
-        word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+        if not word.isascii():  # the library has its own tables of letters and lower case
+            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        word = word.lower()
         parts = [word] if word.isalpha() else self.split(word)
         return array("I", self.merge(_END.join([*parts, ""]))).tobytes()
 

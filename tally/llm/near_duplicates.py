@@ -244,5 +244,7 @@ def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates, and rows repeated under one id once."""
     gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    # Numbered as read, before any shuffle, so a task that runs again gives a row without id the same number.
     own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(gone, "doc_id", "left_anti").withColumn("__own", own).dropDuplicates(["doc_id", "__own"]).select(*docs.columns)
+    numbered = docs.withColumn("__own", own).join(gone, "doc_id", "left_anti")
+    return numbered.dropDuplicates(["doc_id", "__own"]).select(*docs.columns)

@@ -199,9 +199,14 @@ def _sanitised(texts: pa.Array, terms: pa.Array | None, remove: float) -> dict[s
             telling = {t["term"]: t["disclosure"] for t in terms[i].as_py()}
             data, offsets = flat(texts.slice(i, 1))
             at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            open_spans = np.zeros(len(text) + 1, np.int64)
+            for _, start, end in named:
+                open_spans[start] += 1
+                open_spans[end] -= 1
+            private = np.concatenate([[0], np.cumsum(np.cumsum(open_spans) > 0)])
             for start, end, term, _ in zip(*_terms(data, offsets), strict=True):
                 start, end, share = int(at[start]), int(at[end]), telling.get(int(term.view(np.int64)))
-                if share is not None and not any(a < end and start < b for _, a, b in named if _ != "term"):
+                if share is not None and private[start] == private[end]:
                     named.append(("term", start, end))
                     change.append((start, end, "" if share >= remove else _wider(text[start:end])))
         every[i] = ",".join(f"{kind}:{start}:{end}" for kind, start, end in named)

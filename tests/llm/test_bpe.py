@@ -13,6 +13,7 @@ from tally.llm.bpe import decoder, document_round_trip, encoder, read_definition
 ODD = [
     None, "", " ", "\n\n a  b\t c ", "Don't STOP 123 l'été!?", "x" * 3000, "é" * 700 + " é ́a", "a\x1cb \x1d c",
     "<|endoftext|> is <|startoftext|>special", "<| not |>", " non breaking　", "日本語 テキスト ١٢٣ ½ ǅ İ", "a" * 900 + "\n" + "b" * 900, "🙂👍🏽 ok",
+    "ΟΔΟΣ ΑΣ. ςΣ", "a\u058b \u058bb 1\u0558", "\u088f\ua7cb x\u1c89y",
 ]
 
 
