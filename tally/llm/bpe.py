@@ -1,8 +1,7 @@
 """Subword encoding with chunks that documents share, and decoding.
 
 The tokenizer comes as its JSON definition; ids are those of the tokenizers
-library. Merges run in tiktoken on the same vocabulary, several times as fast;
-of lower-case vocabularies only for words in ASCII.
+library. Merges run in tiktoken on the same vocabulary, several times as fast.
 
 Texts that copy passages from each other repeat most of their encoding work.
 A rolling hash over the bytes therefore cuts every text where its content says
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -40,6 +40,9 @@ CHUNK_BITS = 9
 #: Most words and chunks that a worker remembers; it forgets all of them when it has more.
 REMEMBERED_WORDS, REMEMBERED_CHUNKS = 400_000, 40_000
 
+#: From this character on, the library's tables of letters and lower case differ from Python's; before it, only for Σ,
+#: which Python lowers by its place in the word.
+_OWN_TABLES = "\u0530"
 # Marks the end of a word inside tiktoken; texts are in lower case there, so no text holds it.
 _END = "A"
 
@@ -89,8 +92,10 @@ class Encoder:
         self.chunk = _Memory(self._chunk, REMEMBERED_CHUNKS)
 
     def _word(self, word: str) -> bytes:
-        if not word.isascii():  # the library has its own tables of letters and lower case
-            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        if not word.isascii():
+            if max(word) >= _OWN_TABLES or "Σ" in word:
+                return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+            word = unicodedata.normalize("NFC", word)
         word = word.lower()
         parts = [word] if word.isalpha() else self.split(word)
         return array("I", self.merge(_END.join([*parts, ""]))).tobytes()
