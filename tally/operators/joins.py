@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 # shuffling the fact side; a calendar or a code table is far below it.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 256 << 20
+# Groups whose statistics travel with the tasks; each takes a few kilobytes.
+FEW_KEYS = 4096
 
 
 def bounded_broadcast(
@@ -23,3 +27,13 @@ def bounded_broadcast(
     size = F.octet_length(F.to_json(F.struct("*")))
     rows, held = df.limit(max_rows + 1).agg(F.count("*"), F.sum(size)).first()
     return F.broadcast(df) if rows <= max_rows and (held or 0) <= max_bytes else df
+
+
+def few_groups(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``keys`` take at most ``FEW_KEYS`` distinct values in ``df``, so a row or so for each can be broadcast."""
+    return not keys or df.select(*keys).distinct().limit(FEW_KEYS + 1).count() <= FEW_KEYS
+
+
+def broadcast_if(small: bool, df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if it is known to be small, else unchanged."""
+    return F.broadcast(df) if small else df

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.operators.joins import bounded_broadcast
+from tally.operators.joins import bounded_broadcast, broadcast_if, few_groups
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -98,9 +98,9 @@ def running_sum(
     approximate quantiles cut the order values into ``buckets`` ranges (equal
     values always share a range); a small table of per-bucket totals gives
     each bucket its offset; a window within each bucket adds the rest. The
-    cut points only affect balance, never the answer. ``partition`` should
-    have few distinct values (for example one per column being ranked),
-    because the cut points of every partition are broadcast.
+    cut points only affect balance, never the answer. Cut points and offsets
+    are broadcast while ``partition`` has few distinct values (for example one
+    per column being ranked), and joined by Spark's own plan beyond.
 
     Equal values share a bucket, so callers whose values repeat heavily pass
     one row per distinct value with its summed weight (as :func:`pareto` and
@@ -111,10 +111,9 @@ def running_sum(
     keyed = df.withColumn("_key", key)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = keyed.groupBy(*parts).agg(F.percentile_approx("_key", probs, accuracy).alias("_cuts"))
-    # One row of ``buckets - 1`` cut points per partition value: small by
-    # construction, so it is broadcast.
+    small = few_groups(df, parts)
     if parts:
-        keyed = keyed.join(F.broadcast(cuts), parts)
+        keyed = keyed.join(broadcast_if(small, cuts), parts)
     else:
         keyed = keyed.withColumn("_cuts", cuts.select("_cuts").scalar())
     keyed = keyed.withColumn(
@@ -134,7 +133,7 @@ def running_sum(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        keyed.join(F.broadcast(offsets), [*parts, "_bucket"])
+        keyed.join(broadcast_if(small, offsets), [*parts, "_bucket"])
         .withColumn(out_col, F.sum(weight_col).over(within) + F.col("_offset"))
         .drop("_key", "_bucket", "_offset")
     )

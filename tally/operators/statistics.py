@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.joins import broadcast_if, few_groups
 from tally.operators.ranking import running_sum
 from tally.sources.sinks import materialize
 
@@ -69,10 +70,8 @@ def quantiles_from_counts(
     ranged = running_sum(counts, value, weight, "_upto", partition=[key]).withColumn(
         "_from", F.col("_upto") - F.col(weight)
     )
-    # One row per key; callers rank a handful of keys (say, one per column
-    # summarised), so the sizes travel with the tasks instead of a shuffle.
     sizes = counts.groupBy(key).agg(F.sum(weight).alias("_n"))
-    ranged = ranged.join(F.broadcast(sizes), key)
+    ranged = ranged.join(broadcast_if(few_groups(counts, [key]), sizes), key)
 
     picks = []
     for i, p in enumerate(probs):
@@ -115,9 +114,8 @@ def moments_from_counts(counts: DataFrame, key: str, value: str, weight: str) ->
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    # One row per key, as in quantiles_from_counts.
     spread = (
-        counts.join(F.broadcast(first.select(key, "mean")), key)
+        counts.join(broadcast_if(few_groups(counts, [key]), first.select(key, "mean")), key)
         .groupBy(key)
         .agg(F.sum(F.col(weight) * F.pow(F.col(value) - F.col("mean"), 2)).alias("_ss"))
     )

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from tally.operators import joins
 from tally.operators.statistics import describe, exact_quantiles, histogram_density, pearson, to_long
 
 
@@ -80,6 +81,13 @@ def test_exact_quantiles_agree_with_numpy_on_many_values(spark):
         assert row[name] == pytest.approx(float(np.quantile(data, p)))
 
 
+def test_quantiles_of_more_groups_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_KEYS", 2)
+    df = spark.createDataFrame([(float(i), float(i * i), 7.0) for i in range(11)], "a double, b double, c double")
+    found = {r["column_name"]: (r["n"], r["mean"], r["p50"]) for r in describe(df, ["a", "b", "c"]).collect()}
+    assert found == {"a": (11, 5.0, 5.0), "b": (11, 35.0, 25.0), "c": (11, 7.0, 7.0)}
+
+
 def test_pearson_is_null_for_constant_or_single_rows(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (1, None)], "x int, y int")
     assert df.agg(pearson("x", "y")).collect()[0][0] is None
