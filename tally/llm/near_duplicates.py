@@ -115,15 +115,16 @@ def _compare(threshold: float):
         last = None
         for batch in batches:
             value, part, node, n = (batch.column(c).to_numpy() for c in ("value", "part", "id", "n_shingles"))
+            short = batch.column("short").to_numpy(zero_copy_only=False)
             raw = batch.column("sketch").to_pylist()
             sketch = np.full((len(raw), SKETCH), _NONE, np.uint32)
             for i, own in enumerate(raw):
                 sketch[i, : len(own) // 4] = np.frombuffer(own, "<u4")
-            rows = [value, part, node, n, sketch]
+            rows = [value, part, node, n, short, sketch]
             old = 0 if last is None else len(last[0])
             if old:
                 rows = [np.concatenate(pair) for pair in zip(last, rows, strict=True)]
-            value, part, node, n, sketch = rows
+            value, part, node, n, short, sketch = rows
             for lag in range(1, min(WINDOW, len(value) - 1) + 1):
                 at = np.arange(max(old, lag), len(value))
                 at = at[(value[at] == value[at - lag]) & (part[at] == part[at - lag])]
@@ -132,12 +133,13 @@ def _compare(threshold: float):
                 small, large = np.minimum(n[at], n[at - lag]), np.maximum(n[at], n[at - lag])
                 at = at[small >= threshold * large - 1e-9]
                 share = estimate(sketch[at], sketch[at - lag])
-                # A pair is told once, in the first list that holds both, and again where they are neighbours.
+                # A short list tells all its pairs. In a long one a pair may be too far apart to meet, so only there it is
+                # told once, in the first list that holds both, and again where they are neighbours.
                 common = np.sort(np.concatenate([sketch[at], sketch[at - lag]], axis=1), axis=1)
                 twice = common[:, 1:] == common[:, :-1]
                 lowest = common[np.arange(len(at)), twice.argmax(1)] if len(at) else common[:, 0]
                 first = lowest == (value[at].view(np.uint64) >> np.uint64(32)).astype(np.uint32)
-                told = (share >= least) & (first | (lag == 1))
+                told = (share >= least) & (short[at] | first | (lag == 1))
                 a, b = node[at[told]], node[at[told] - lag]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(share[told])], ["a", "b", "share"]
@@ -206,7 +208,7 @@ def near_duplicates(
     smallest = F.min(F.struct(F.col("value") < 0, "value"))["value"]  # hashes are unsigned
     lists = lists.groupBy("length", "members_0", "members_1", own).agg(smallest.alias("value")).select("value", "length")
     part = F.pmod(F.xxhash64("value", "id"), F.ceil(F.col("length") / LIST_PART)).alias("part")
-    shared = entries.join(lists, "value").select("id", "value", part)
+    shared = entries.join(lists, "value").select("id", "value", part, (F.col("length") <= WINDOW).alias("short"))
     shared = shared.join(classes.select("id", "n_shingles", "sketch"), "id")
     ordered = shared.repartition("value", "part").sortWithinPartitions("value", "part", F.xxhash64("id", "value"))
     likely = ordered.mapInArrow(_compare(threshold), "a long, b long, share double")

@@ -59,6 +59,30 @@ def test_families_of_edited_copies(spark):
     assert found == brute(rows, 5, 80)
 
 
+def linked_copies(spark, pages, common, shared):
+    """Made-up pages of one template: the share of planted copies, each with 4 of 400 words changed, that are linked.
+
+    ``common`` words stand in all pages, ``shared`` in every 20.
+    """
+    rng = np.random.default_rng(11)
+    rows = []
+    for page in range(pages):
+        own = [f"own{page}_{i}" for i in range(400 - common - shared)]
+        text = [f"all{i}" for i in range(common)] + [f"some{page // 20}_{i}" for i in range(shared)] + own
+        rows.append((2 * page, " ".join(text)))
+        if page % 3 == 0:
+            for at in rng.choice(400, 4, replace=False):
+                text[at] = f"new{page}_{at}"
+            rows.append((2 * page + 1, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, width=2, threshold=0.9).collect()}
+    return np.mean([found[i] == found[i - 1] for i in found if i % 2])
+
+
+def test_copies_among_pages_with_shared_sections(spark):
+    assert linked_copies(spark, 1200, 280, 80) == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "one two"), (4, "One TWO"), (5, "two one"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (6, "A b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
