@@ -9,13 +9,17 @@
    the similarity; only likely pairs leave the lists.
 4. Likely pairs are confirmed on full sets: first the best few of every class,
    then every pair whose ends are not connected yet.
+5. Classes made mostly of common values may have no short list together. They
+   are compared on full sets with all others of their long lists that are not
+   connected to them yet.
 
 Lists are read in a random order of their own. A list of up to ``WINDOW``
 classes is compared pair by pair; of several such lists with the same classes
 only the one of the smallest value is read, as all would tell the same pairs. In a longer one (a phrase that many
-documents share, or a large family of copies) each class meets the ``WINDOW``
-classes before it, and a long list is dealt over several tasks. The classes of
-a common phrase that are alike also meet in the lists of their other values.
+documents share, or a large family of copies) each class first meets the
+``WINDOW`` classes before it, which connects large families at little cost, and
+a long list is dealt over several tasks. The classes of a common phrase that are
+alike also meet in the lists of their other values; step 5 finds the rest.
 """
 
 from __future__ import annotations
@@ -41,6 +45,10 @@ LIST_PART = 8192
 MARGIN = 4.5
 #: Pairs of each class that are confirmed before the others.
 BEST = 2
+#: Long lists in which a class is compared with all others; two texts of similarity 0.8 share none of them once in 400,000.
+COMMON = 8
+#: Classes of a long list that are compared with as many others in one piece.
+BLOCK = 1024
 
 _NONE = np.uint32(0xFFFFFFFF)
 
@@ -177,6 +185,67 @@ def _sets(width: int):
     return run
 
 
+def _common_hashes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right."""
+    _, code, n = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(left) + len(right)), [len(own) for own in (*left, *right)])
+    row, code = row[n[code] > 1], (np.cumsum(n > 1) - 1)[code[n[code] > 1]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
+        a, b = np.searchsorted(code, [first, first + 4096])
+        held = np.zeros((len(left) + len(right), 4096), np.float32)
+        held[row[a:b], code[a:b] - first] = 1
+        common += held[: len(left)] @ held[len(left) :].T
+    return common
+
+
+def _compare_blocks(threshold: float):
+    """Links between components, from all pairs of one block of a long list with another or with itself."""
+
+    def run(block: pa.Table) -> pa.Table:
+        part, component = block.column("part").to_numpy(), block.column("component").to_numpy()
+        sets = [np.frombuffer(own, np.uint64) for own in block.column("shingles").to_pylist()]
+        size = np.array([len(own) for own in sets])
+        a, b = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+        links = np.zeros((0, 2), np.int64)
+        if component.min() < component.max():
+            common = _common_hashes([sets[i] for i in a], [sets[i] for i in b])
+            linked = 100 * common >= round(100 * threshold) * (size[a][:, None] + size[b] - common)
+            x, y = np.nonzero(linked & (component[a][:, None] != component[b]))
+            links = np.unique(np.sort(np.stack([component[a[x]], component[b[y]]], axis=1), axis=1), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return run
+
+
+def _links_of_common_values(
+    source: DataFrame, classes: DataFrame, lists: DataFrame, found: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """Links between the components ``found`` whose classes share values of long lists only.
+
+    Such a class has at least a quarter of its retained values in long lists:
+    similar texts share more, and the shared ones are all there.
+    """
+    long = bounded_broadcast(lists.where(F.col("length") > WINDOW).select("value"))
+    held = classes.select("id", F.size("listed").alias("n"), F.explode("listed").alias("value")).join(long, "value")
+    held = held.groupBy("id").agg(F.first("n").alias("n"), F.sort_array(F.collect_list("value")).alias("common"))
+    held = held.where(4 * F.size("common") >= F.col("n"))
+    held = held.join(found.withColumnRenamed("node", "id"), "id", "left")
+    entry = F.explode(F.slice("common", 1, COMMON)).alias("value")
+    held = materialize(held.select("id", F.coalesce("component", "id").alias("component"), entry))
+    apart = held.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = apart.where("x < y").select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    held = materialize(held.join(apart, "value").withColumn("part", F.pmod(F.xxhash64("id", "value"), "parts").cast("int")))
+    own = source.join(bounded_broadcast(held.select("id").distinct()), "id")
+    sets = own.mapInArrow(_sets(width), "id long, shingles binary").dropDuplicates(["id"])
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    blocks = held.select("id", "component", "value", "part", other).join(sets, "id")
+    blocks = blocks.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    return materialize(blocks.groupBy("value", "low", "high").applyInArrow(_compare_blocks(threshold), "a long, b long"))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -203,10 +272,10 @@ def near_duplicates(
 
     entries = classes.select("id", F.explode("listed").alias("value"))
     members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
-    lists = entries.groupBy("value").agg(F.count("*").alias("length"), *members).where("length > 1")
+    every = materialize(entries.groupBy("value").agg(F.count("*").alias("length"), *members).where("length > 1"))
     own = F.when(F.col("length") > WINDOW, F.col("value")).alias("own")
     smallest = F.min(F.struct(F.col("value") < 0, "value"))["value"]  # hashes are unsigned
-    lists = lists.groupBy("length", "members_0", "members_1", own).agg(smallest.alias("value")).select("value", "length")
+    lists = every.groupBy("length", "members_0", "members_1", own).agg(smallest.alias("value")).select("value", "length")
     part = F.pmod(F.xxhash64("value", "id"), F.ceil(F.col("length") / LIST_PART)).alias("part")
     shared = entries.join(lists, "value").select("id", "value", part, (F.col("length") <= WINDOW).alias("short"))
     shared = shared.join(classes.select("id", "n_shingles", "sketch"), "id")
@@ -225,7 +294,11 @@ def near_duplicates(
     apart = likely.join(of["a"], "a", "left").join(of["b"], "b", "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     links = links.unionByName(_confirm(apart, sets, threshold))
-    found = components(links, "a", "b").withColumnRenamed("node", "id")
+    found = components(links, "a", "b")
+    more = _links_of_common_values(source, classes, every, found, width, threshold)
+    if not more.isEmpty():
+        found = components(links.unionByName(more), "a", "b")
+    found = found.withColumnRenamed("node", "id")
 
     component = classes.join(found, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     rows = described.select("id", *key).join(component, key, "left")

@@ -83,6 +83,10 @@ def test_copies_among_pages_with_shared_sections(spark):
     assert linked_copies(spark, 1200, 280, 80) == 1
 
 
+def test_copies_among_pages_that_differ_little(spark):
+    assert linked_copies(spark, 1200, 360, 0) == 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "one two"), (4, "One TWO"), (5, "two one"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (6, "A b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
