@@ -9,8 +9,10 @@ Terms above ``remove`` are taken out wherever they stand, terms above
 ``generalise`` give way to a wider word.
 
 Probabilities are document frequencies over the whole corpus. A pair counts
-only in ``support`` different surroundings, so copies of one passage do not
-make its words telling.
+only in ``support`` different texts, so exact copies of one text do not make its
+words telling. Most addresses and numbers occur once, too rarely to tell what
+gives them away, so each also counts for its group: the mail domain, the network
+of an IP address, or the numbers that differ only in their last four digits.
 """
 
 from __future__ import annotations
@@ -114,21 +116,30 @@ def _hash(text: str) -> int:
     return int(span_hashes(data, np.array([0]), np.array([len(data)])).view(np.int64)[0])
 
 
+def _entities(kind: str, value: str) -> tuple[int, int]:
+    """Hashes of an address or number and of its group."""
+    if kind == "email":
+        group = value[value.index("@") :]
+    else:
+        group = value.rpartition(".")[0] if kind == "ip" else _digits(value)[:-4]
+    return _hash(f"{kind}:{value}"), _hash(f"{kind} group:{group}")
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entity, term and surroundings of every word near personal data, as hashes."""
+    """Entity, term and text of every word near personal data, once for each text, as hashes."""
     for part in slices(batches, "text"):
         texts, rows = part.column("text"), []
         for i in _candidates(texts).tolist():
             text = texts[i].as_py()
-            spans = base_spans(text)
-            for kind, own in spans.items():
+            near = set()
+            for kind, own in base_spans(text).items():
                 for start, end in own:
                     before, after = text[max(0, start - 200) : start].split()[-NEAR:], text[end : end + 200].split()[:NEAR]
                     around = pa.array([" ".join(before), " ".join(after)])
                     hashes = np.unique(_terms(*flat(around))[2].view(np.int64)).tolist()
-                    place = _hash(" ".join([*before[-2:], "|", *after[:2]]))
-                    entity = _hash(f"{kind}:{text[start:end].lower()}")
-                    rows += [(entity, term, place) for term in (0, *hashes)]
+                    near |= {(e, term) for e in _entities(kind, text[start:end].lower()) for term in (0, *hashes)}
+            place = _hash(text) if near else 0
+            rows += [(entity, term, place) for entity, term in near]
         columns = zip(*rows, strict=True) if rows else [()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["entity", "term", "place"])
 

@@ -60,3 +60,15 @@ def test_telling_terms_go(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows)
     assert {r.spans for r in kept.collect()} == {"x", None}
     assert sanitise(docs.limit(0)).count() == 0
+
+
+def test_names_in_a_fixed_signature_go(spark):
+    # Made-up names and addresses: one address in many texts, and one domain with another address in every text.
+    rows = [(i, f"report {i} on topic{i} Contact Zyxwv jo@example.org for details") for i in range(12)]
+    rows += [(100 + i, f"report {i} on matter{i} Contact Qwert desk{i}@example.com for details") for i in range(12)]
+    rows += [(200 + i, f"report {i} has details for you and a contact") for i in range(200)]
+    rows += [(500 + i, "Contact Asdfg al@example.net for details") for i in range(12)]
+    found = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "Zyxwv" not in found[3].text and "Qwert" not in found[103].text
+    assert found[3].n_term == found[103].n_term == 1
+    assert found[203].n_term == found[503].n_term == 0
