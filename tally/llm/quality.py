@@ -4,7 +4,7 @@ A line fails if it is
 
 - *marks*: it has more marks ``# * $ % & ! ~ ^ =`` than words,
 - *navigation*: it has three separators ``|`` or ``>`` or more, at least one for five words,
-- *boilerplate*: it holds a phrase of page furniture (``BOILERPLATE``), in any case.
+- *boilerplate*: phrases of page furniture (``BOILERPLATE``), in any case, make up a fifth of its words or more.
 
 Failed lines are removed. A document is rejected if it is too short, repeats
 itself, or loses more than ``max_loss`` of its words with the failed lines.
@@ -91,10 +91,11 @@ def assess(
     separators = _within(_SEPARATORS[data], start, end)
     failed = _within(_MARKS[data], start, end) > in_line
     failed |= (separators >= 3) & (5 * separators >= in_line)
-    lower = bytes(data).lower()
+    lower, furniture = bytes(data).lower(), np.zeros(len(start), np.int64)
     for match in re.finditer(b"|".join(re.escape(p.encode()) for p in phrases), lower) if phrases else ():
         hit = np.searchsorted(start, match.start(), "right") - 1
-        failed[hit] |= match.end() <= end[hit]
+        furniture[hit] += len(match[0].split()) * (match.end() <= end[hit])
+    failed |= (furniture > 0) & (5 * furniture >= in_line)
     failed &= in_line > 0
 
     n_words, lost = count(found.text), count(of[failed], in_line[failed])

@@ -56,5 +56,13 @@ def test_failed_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     assert clean_lines(docs.limit(0)).count() == 0
 
 
+def test_a_long_line_that_names_a_phrase_once_stays():
+    prose = " ".join(f"word{i}" for i in range(300))
+    texts = [f"{prose} the privacy policy of the town {prose[::-1]}", f"{prose}\nRead our Privacy Policy and Terms of Use"]
+    found = assess(pa.array(texts))
+    assert found["text"].to_pylist() == [texts[0], prose]
+    assert found["kept"].to_pylist() == [True, True]
+
+
 def test_every_document_gets_a_row(spark, odd):
     assert document_quality(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
