@@ -10,8 +10,8 @@
 4. Likely pairs are confirmed on full sets: first the best few of every class,
    then every pair whose ends are not connected yet.
 5. Classes made mostly of common values may have no short list together. They
-   are compared on full sets with all others of their long lists that are not
-   connected to them yet.
+   meet in lists of the rarest shingles of their full sets instead, unless they
+   are connected already.
 
 Lists are read in a random order of their own. A list of up to ``WINDOW``
 classes is compared pair by pair; of several such lists with the same classes
@@ -40,15 +40,13 @@ from tally.sources.tables import read_table
 SKETCH = 64
 LISTED = 16
 WINDOW = 64
-LIST_PART = 8192
+LIST_PART = 1024
 #: Standard errors of the estimate that a pair may lie below the threshold and still be confirmed.
 MARGIN = 4.5
 #: Pairs of each class that are confirmed before the others.
 BEST = 2
-#: Long lists in which a class is compared with all others; two texts of similarity 0.8 share none of them once in 400,000.
-COMMON = 8
-#: Classes of a long list that are compared with as many others in one piece.
-BLOCK = 1024
+#: Shingles that leave a task at once.
+ROWS = 1 << 18
 
 _NONE = np.uint32(0xFFFFFFFF)
 
@@ -185,37 +183,18 @@ def _sets(width: int):
     return run
 
 
-def _common_hashes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many hashes each set on the left shares with each on the right."""
-    _, code, n = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(left) + len(right)), [len(own) for own in (*left, *right)])
-    row, code = row[n[code] > 1], (np.cumsum(n > 1) - 1)[code[n[code] > 1]]
-    order = np.argsort(code, kind="stable")
-    row, code = row[order], code[order]
-    common = np.zeros((len(left), len(right)), np.float32)
-    for first in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
-        a, b = np.searchsorted(code, [first, first + 4096])
-        held = np.zeros((len(left) + len(right), 4096), np.float32)
-        held[row[a:b], code[a:b] - first] = 1
-        common += held[: len(left)] @ held[len(left) :].T
-    return common
-
-
-def _compare_blocks(threshold: float):
-    """Links between components, from all pairs of one block of a long list with another or with itself."""
-
-    def run(block: pa.Table) -> pa.Table:
-        part, component = block.column("part").to_numpy(), block.column("component").to_numpy()
-        sets = [np.frombuffer(own, np.uint64) for own in block.column("shingles").to_pylist()]
-        size = np.array([len(own) for own in sets])
-        a, b = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-        links = np.zeros((0, 2), np.int64)
-        if component.min() < component.max():
-            common = _common_hashes([sets[i] for i in a], [sets[i] for i in b])
-            linked = 100 * common >= round(100 * threshold) * (size[a][:, None] + size[b] - common)
-            x, y = np.nonzero(linked & (component[a][:, None] != component[b]))
-            links = np.unique(np.sort(np.stack([component[a[x]], component[b[y]]], axis=1), axis=1), axis=0)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+def _shingles(width: int):
+    """One row for each shingle of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            shingles, begin = shingle_sets(part.column("text"), width)
+            size = np.diff(begin)
+            own = np.repeat(np.arange(len(size)), size)
+            for first in range(0, len(own), ROWS):
+                at = own[first : first + ROWS]
+                columns = [part.column("id").take(pa.array(at)), size[at], shingles[first : first + ROWS].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["id", "n", "value"])
 
     return run
 
@@ -226,24 +205,44 @@ def _links_of_common_values(
     """Links between the components ``found`` whose classes share values of long lists only.
 
     Such a class has at least a quarter of its retained values in long lists:
-    similar texts share more, and the shared ones are all there.
+    similar texts share more, and the shared ones are all there (at similarity
+    0.8 one pair in four million shares fewer).
+
+    With the shingles of all these texts in one order, rare ones first, take
+    the first one that two texts share: from there on both still hold all that
+    they have in common. If that is too little for the threshold, they are not
+    similar, so only the rarest shingles of a text need lists, and texts that
+    share a template part at once.
     """
     long = bounded_broadcast(lists.where(F.col("length") > WINDOW).select("value"))
     held = classes.select("id", F.size("listed").alias("n"), F.explode("listed").alias("value")).join(long, "value")
-    held = held.groupBy("id").agg(F.first("n").alias("n"), F.sort_array(F.collect_list("value")).alias("common"))
-    held = held.where(4 * F.size("common") >= F.col("n"))
+    held = held.groupBy("id").agg(F.first("n").alias("n"), F.count("*").alias("common")).where("4 * common >= n")
     held = held.join(found.withColumnRenamed("node", "id"), "id", "left")
-    entry = F.explode(F.slice("common", 1, COMMON)).alias("value")
-    held = materialize(held.select("id", F.coalesce("component", "id").alias("component"), entry))
-    apart = held.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    apart = apart.where("x < y").select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
-    held = materialize(held.join(apart, "value").withColumn("part", F.pmod(F.xxhash64("id", "value"), "parts").cast("int")))
-    own = source.join(bounded_broadcast(held.select("id").distinct()), "id")
-    sets = own.mapInArrow(_sets(width), "id long, shingles binary").dropDuplicates(["id"])
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    blocks = held.select("id", "component", "value", "part", other).join(sets, "id")
-    blocks = blocks.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return materialize(blocks.groupBy("value", "low", "high").applyInArrow(_compare_blocks(threshold), "a long, b long"))
+    held = bounded_broadcast(materialize(held.select("id", F.coalesce("component", "id").alias("component"))))
+
+    texts = source.join(held.select("id"), "id").dropDuplicates(["id"])
+    shingles = materialize(texts.mapInArrow(_shingles(width), "id long, n long, value long"))
+    common = shingles.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > WINDOW)
+    placed = shingles.join(bounded_broadcast(materialize(common)), "value", "left")
+    rarest = Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(0)), "value")
+    placed = placed.select("id", "n", "value", (F.col("n") + 1 - F.row_number().over(rarest)).alias("left"))
+    percent = round(100 * threshold)
+    rare = materialize(placed.where(100 * F.col("left") >= percent * F.col("n")).join(held, "id"))
+
+    several = rare.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+    several = several.where("x < y").select("value", F.ceil(F.col("n") / LIST_PART).cast("int").alias("parts"))
+    rare = rare.join(several, "value")
+    # A long list is dealt over several tasks on one side and repeated for each of them on the other.
+    one = rare.withColumn("part", F.pmod(F.xxhash64("id", "value"), "parts").cast("int")).alias("x")
+    other = rare.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("y")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    apart = (F.col("x.component") < F.col("y.component")) & enough
+    pairs = one.join(other, (F.col("x.value") == F.col("y.value")) & (F.col("x.part") == F.col("y.part")) & apart)
+    pairs = materialize(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = source.join(bounded_broadcast(ends), "id").mapInArrow(_sets(width), "id long, shingles binary")
+    return _confirm(pairs, sets.dropDuplicates(["id"]), threshold)
 
 
 def near_duplicates(
