@@ -7,30 +7,43 @@ from pyspark.sql import functions as F
 
 from tally.sources.sinks import materialize
 
+#: Links in one partition at the start of a round.
+PART = 1 << 20
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """The smallest neighbour of every node."""
     return edges.groupBy("node").agg(F.min("other").alias("low"))
 
 
+def _state(edges: DataFrame) -> tuple[int, bool]:
+    """How many links there are, and whether each joins a node that has no other link to the centre of its star."""
+    ends = [edges.select(F.col(end).alias("node"), F.lit(up).alias("up")) for end, up in (("node", 1), ("other", 0))]
+    nodes = ends[0].unionByName(ends[1]).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    links, open_ends = nodes.agg(F.sum("up"), F.count_if((F.col("up") > 0) & (F.col("n") > 1))).first()
+    return links or 0, open_ends == 0
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for all nodes of ``links`` but those smallest ones.
 
     Every round points each node and its neighbours at the smallest one among
     them, so the rounds grow with the logarithm of the longest path. Rows
-    never exceed the links; all stay in Spark, and each round is checkpointed.
+    never exceed twice the links; all stay in Spark, and each round is
+    checkpointed.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
     edges = materialize(edges.where("node > other").distinct())
-    before = None
     while True:
+        size, done = _state(edges)
+        if done:
+            return edges.withColumnRenamed("other", "component")
+        edges = edges.coalesce(size // PART + 1)  # few links need few tasks
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = both.join(_lowest(both), "node").where("other > node")
-        large = large.select(F.col("other").alias("node"), F.least("node", "low").alias("other")).distinct()
+        large = large.select(F.col("other").alias("node"), F.least("node", "low").alias("other"))
+        large = large.repartition("node")  # one shuffle for both sides of the join
         small = large.join(_lowest(large), "node")
-        moved = small.where("other > low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-        edges = materialize(small.select("node", F.col("low").alias("other")).unionByName(moved).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))).first()
-        if now == before:
-            return edges.withColumnRenamed("other", "component")
-        before = now
+        moved = F.explode(F.array(F.struct("node"), F.struct(F.col("other").alias("node"))))
+        small = small.select(moved.alias("end"), "low").select("end.node", F.col("low").alias("other"))
+        edges = materialize(small.where("node > other").distinct())

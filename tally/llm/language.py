@@ -30,10 +30,15 @@ ORDER = 3
 
 
 class Model(NamedTuple):
-    """Languages in name order, the symbol of every byte, and code lengths in bits by context, byte and language."""
+    """Languages in name order, the symbol of every byte, and code lengths in bits by row, symbol and language.
+
+    ``rows`` names the row of every context of three symbols. One that no
+    language has seen often enough shares the row of its last two.
+    """
 
     languages: list[str]
     symbols: np.ndarray
+    rows: np.ndarray
     bits: np.ndarray
 
 
@@ -51,28 +56,47 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _code_lengths(counts: np.ndarray, min_seen: int) -> np.ndarray:
-    """Bits of every byte after every context, from counts with one axis for each byte of the context and the last."""
-    size = counts.shape[-1]
-    chance = np.full(size, 1 / size)
-    for order in range(counts.ndim):
-        own = counts.sum(axis=tuple(range(counts.ndim - 1 - order)))
-        total, kinds = own.sum(-1, keepdims=True), (own > 0).sum(-1, keepdims=True)
-        shorter = np.broadcast_to(chance, own.shape)
-        free = np.where(own > 0, 0, shorter).sum(-1, keepdims=True)
-        escape = np.where(kinds < size, kinds, 0) / np.maximum(total + np.where(kinds < size, kinds, 0), 1)
-        longer = np.where(own > 0, (1 - escape) * own / np.maximum(total, 1), escape * shorter / np.maximum(free, 1e-300))
-        chance = np.where(total >= min_seen, longer, shorter)
-    return -np.log2(chance)
+def _chances(own: np.ndarray, shorter: np.ndarray, min_seen: int) -> np.ndarray:
+    """Chance of every symbol (last axis) after a context, from its counts there and its chances after a shorter context."""
+    size = own.shape[-1]
+    total, kinds = own.sum(-1, keepdims=True), (own > 0).sum(-1, keepdims=True)
+    escapes = np.where(kinds < size, kinds, 0)
+    escape = escapes / np.maximum(total + escapes, 1)
+    free = np.where(own > 0, 0, shorter).sum(-1, keepdims=True)
+    longer = np.where(own > 0, (1 - escape) * own / np.maximum(total, 1), escape * shorter / np.maximum(free, 1e-300))
+    return np.where(total >= min_seen, longer, shorter)
+
+
+def _tables(cells: list[np.ndarray], counts: list[np.ndarray], size: int, min_seen: int) -> tuple[np.ndarray, np.ndarray]:
+    """``rows`` and ``bits`` of a model, from each language's distinct grams (as numbers to the base ``size``) and their counts."""
+    often = [np.flatnonzero(np.bincount(cell // size, n, size**ORDER) >= min_seen) for cell, n in zip(cells, counts, strict=True)]
+    seen = np.unique(np.concatenate([np.zeros(0, np.int64), *often]))
+    pairs = size ** (ORDER - 1)
+    rows = np.arange(size**ORDER, dtype=np.int32) % pairs
+    rows[seen] = pairs + np.arange(len(seen))
+    bits = np.zeros((pairs + len(seen), size, len(cells)), np.float32)
+    for i, (cell, n) in enumerate(zip(cells, counts, strict=True)):
+        last = np.bincount(cell % size**ORDER, n, size**ORDER).reshape((size,) * ORDER)
+        chance = np.full(size, 1 / size)
+        for order in range(ORDER):
+            chance = _chances(last.sum(axis=tuple(range(ORDER - 1 - order))), chance, min_seen)
+        chance = chance.reshape(pairs, size)
+        bits[:pairs, :, i] = -np.log2(chance)
+        own = np.zeros((len(seen), size))
+        at = rows[cell // size] - pairs
+        np.add.at(own, (at[at >= 0], cell[at >= 0] % size), n[at >= 0])
+        bits[pairs:, :, i] = -np.log2(_chances(own, chance[seen % pairs], min_seen))
+    return rows, bits
 
 
 def train(
-    docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400, symbols: int = 48, min_seen: int = 4
+    docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 400, symbols: int = 64, min_seen: int = 4
 ) -> Model:
     """A model from a sample of about ``per_language`` whole texts of each language.
 
-    ``symbols`` bounds the tables (its fourth power, times the languages):
-    bytes that are not letters share one symbol, and so do the rarest others.
+    ``symbols`` bounds the tables: ASCII characters that are not letters share
+    one symbol, and so do the rarest other bytes. Repeated rows count as often
+    as they occur; without labelled texts the model knows no language.
     """
     labelled = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -94,15 +118,12 @@ def train(
     number[ranked] = np.arange(1, len(ranked) + 1)
     table = number[letter]
 
-    bits = np.zeros((symbols ** (ORDER + 1), len(languages)), np.float16)
     cell = np.zeros(len(code), np.int64)
     for shift in (24, 16, 8, 0):
         cell = cell * symbols + table[code >> shift & 255]
-    for i, language in enumerate(languages):
-        own = (found["lang"] == language).to_numpy()
-        counts = np.bincount(cell[own], n[own], symbols ** (ORDER + 1)).reshape((symbols,) * (ORDER + 1))
-        bits[:, i] = _code_lengths(counts, min_seen).reshape(-1)
-    return Model(languages, table.astype(np.int32), bits)
+    own = [(found["lang"] == language).to_numpy() for language in languages]
+    rows, bits = _tables([cell[at] for at in own], [n[at] for at in own], symbols, min_seen)
+    return Model(languages, table.astype(np.int32), rows, bits)
 
 
 def predict(texts: pa.Array, model: Model) -> dict[str, pa.Array]:
@@ -112,17 +133,17 @@ def predict(texts: pa.Array, model: Model) -> dict[str, pa.Array]:
     bits = np.zeros((len(texts), max(len(model.languages), 1)))
     lettered = np.zeros(len(texts), bool)
     if len(filled) and model.languages:
-        symbol, size = model.symbols[data], len(model.bits) ** (1 / (ORDER + 1))
-        size = round(size)
+        symbol, size = model.symbols[data], model.bits.shape[1]
         begins, lengths = offsets[filled], np.diff(offsets)[filled]
-        code = symbol.copy()
+        context = np.zeros_like(symbol)
         for back in range(1, ORDER + 1):
             earlier = np.zeros_like(symbol)
             earlier[back:] = symbol[:-back]
             for i in range(back):  # what lies before a text counts as space
                 earlier[begins[lengths > i] + i] = 0
-            code += earlier * size**back
-        bits[filled] = np.add.reduceat(model.bits[code].astype(np.float32), begins, axis=0, dtype=np.float64)
+            context += earlier * size ** (back - 1)
+        own = model.bits[model.rows[context], symbol]
+        bits[filled] = np.add.reduceat(own, begins, axis=0, dtype=np.float64)
         lettered[filled] = np.logical_or.reduceat(symbol > 0, begins)
         plain = np.logical_or.reduceat((symbol > 0) & (data < 128), begins)
         for i in filled[lettered[filled] & ~plain].tolist():
@@ -147,7 +168,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0; of equally
     short codes the first language by name wins.
     """
-    # Most contexts are never seen and have equal code lengths, so the tables shrink a lot on their way to the tasks.
+    # Most symbols are never seen after a context and have equal code lengths, so the tables shrink a lot on their way.
     shared = docs.sparkSession.sparkContext.broadcast(zlib.compress(pickle.dumps(model), 1))
     return with_text_columns(docs, text, lambda texts: predict(texts, _unpacked(shared.value)), SCHEMA)
 

@@ -292,11 +292,8 @@ def near_duplicates(
     of = {end: found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in ("a", "b")}
     apart = likely.join(of["a"], "a", "left").join(of["b"], "b", "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    links = links.unionByName(_confirm(apart, sets, threshold))
-    found = components(links, "a", "b")
     more = _links_of_common_values(source, classes, every, found, width, threshold)
-    if not more.isEmpty():
-        found = components(links.unionByName(more), "a", "b")
+    found = components(links.unionByName(_confirm(apart, sets, threshold)).unionByName(more), "a", "b")
     found = found.withColumnRenamed("node", "id")
 
     component = classes.join(found, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
