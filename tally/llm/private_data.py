@@ -144,11 +144,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["entity", "term", "place"])
 
 
-def _bits(df: DataFrame, column: str) -> np.ndarray:
-    """A filter of ``FILTER_BITS`` bits, set at the hashes in ``column``; its size never grows."""
-    position = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
+def _bits(df: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
+    """A filter of ``size`` bits, set at the hashes in ``column``; its size never grows."""
+    position = F.pmod(F.col(column), F.lit(size)) + 1
     parts = df.select(F.bitmap_bucket_number(position).alias("part"), F.bitmap_bit_position(position).alias("at"))
-    result = np.zeros(FILTER_BITS // 8, np.uint8)
+    result = np.zeros(size // 8, np.uint8)
     for row in parts.groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")).collect():
         begin = (row["part"] - 1) * len(row["bits"])
         result[begin : begin + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)

@@ -116,9 +116,9 @@ class Words(NamedTuple):
     text: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Maximal runs of other bytes than ``SPACES``; a word never crosses from one text to the next."""
-    inside = ~_IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> Words:
+    """Maximal runs of bytes that are not ``gaps``; a word never crosses from one text to the next."""
+    inside = ~gaps[data]
     begins = np.unique(offsets[:-1][offsets[:-1] < len(data)])
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
