@@ -20,6 +20,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.operators.joins import bounded_broadcast
 from tally.sources.sinks import materialize
 from tally.sources.tables import read_table
 
@@ -119,7 +120,7 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     """
     ids = docs.where("id is not null").groupBy("id").agg(F.max(F.floor(F.length("text") / 4)).cast("int").alias("most"))
     order = materialize(_following(ids))
-    wanted = order.select(F.col("id").alias("before"), F.col("after").alias("id"), "most")
+    wanted = bounded_broadcast(order.select(F.col("id").alias("before"), F.col("after").alias("id"), "most"))
     head = F.substring("text", F.lit(1), F.col("most"))
     heads = docs.join(wanted, "id").select("before", "id", head.alias("head"), F.xxhash64("text").alias("hash"))
     heads = heads.groupBy("before").agg(F.min_by("head", "hash").alias("head"), F.first("id").alias("after"))
