@@ -12,7 +12,7 @@ import duckdb
 
 from tally.sources.tables import DOMAIN_TABLES
 
-DOMAINS = ("card", "games", "ev", "hotel", "retail", "tables")
+DOMAINS = ("card", "games", "ev", "hotel", "retail", "tables", "orders", "stays")
 
 
 def statements() -> dict[str, tuple[object, str]]:
