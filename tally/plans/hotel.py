@@ -160,16 +160,22 @@ CLEAN_SQL = _CLEANED_CTE + "SELECT * FROM cleaned"
 
 
 def ingest_csv(
-    spark: SparkSession, path: str, out: str | None = None, null_tokens: tuple[str, ...] = NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    out: str | None = None,
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Bookings delivered as CSV files with a header, in the declared 32-column schema.
 
     ``null_tokens`` are read as missing values; other values that do not
     parse to their declared type become null and are written, one row per
-    value with its file and row, to ``csv_rejects`` under ``out`` (default: the
-    session's shared checkpoint folder). Returns the parsed rows; spaces are kept.
+    value with its file, record and row, to ``csv_rejects`` under ``out``
+    (default: the session's shared checkpoint folder). Returns the parsed rows;
+    spaces are kept. Exports whose texts hold no line breaks load in parallel
+    within each file without ``multi_line``.
     """
-    parsed = read_delimited(spark, path, HOTEL_BOOKINGS, null_tokens)
+    parsed = read_delimited(spark, path, HOTEL_BOOKINGS, null_tokens, multi_line=multi_line)
     write_table(parsed.rejects, f"{output_root(spark, out)}/csv_rejects")
     return parsed.data
 

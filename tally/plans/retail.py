@@ -14,6 +14,8 @@ cancellation, and other returns carry a free-text reason in the description.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from tally.functions.text import starts_with
 from tally.operators.quality import column_profile, fill_missing, null_counts, profile, recode
 from tally.operators.ranking import top_and_bottom, top_k
 from tally.sources.conform import conform
+from tally.sources.delimited import read_delimited
 from tally.sources.schemas import RETAIL_LINES
 from tally.sources.sinks import output_root, write_table
 from tally.sources.tables import read_table
+from tally.sources.workbooks import read_workbooks, rejected_cells
 
 SHEETS = ("retail_sheet_2009_2010", "retail_sheet_2010_2011")
 
@@ -95,6 +99,32 @@ def load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
 LOAD_SQL = _CLEANED_CTE + "SELECT * FROM cleaned"
 
 
+def ingest_csv(spark: SparkSession, path: str, out: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Invoice lines delivered as CSV files with a header; quoted texts may hold commas, quotes and line breaks.
+
+    Empty fields are missing values. A value that cannot be read is null in the
+    lines and listed, with its file, record and column, in ``csv_rejects``
+    under ``out`` (default: a new run folder in the session's shared checkpoint
+    folder). Without ``multi_line`` texts hold no line breaks, and several tasks
+    read a large file.
+    """
+    parsed = read_delimited(spark, path, RETAIL_LINES, null_tokens=("",), multi_line=multi_line)
+    write_table(parsed.rejects, f"{output_root(spark, out)}/csv_rejects")
+    return parsed.data
+
+
+def load_workbooks(spark: SparkSession, path: str, sheets: Sequence[str], out: str | None = None) -> DataFrame:
+    """Write the invoice lines of the named sheets of all workbooks, and return the cells that cannot be read.
+
+    The lines go to ``workbook_lines`` under ``out`` (default: a new run folder
+    in the session's shared checkpoint folder), with null for such cells. Each of
+    these is returned with its file, sheet, row, column, text and invoice.
+    """
+    lines = read_workbooks(spark, path, sheets, RETAIL_LINES, rejected="rejected")
+    lines = write_table(lines, f"{output_root(spark, out)}/workbook_lines")
+    return rejected_cells(lines, "rejected", keep=["invoice"])
+
+
 def combined_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per column of the combined lines: type, non-null count, row count and column count."""
     return profile(combined(spark, root))

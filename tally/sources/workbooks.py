@@ -250,3 +250,12 @@ def read_workbooks(
 
     rows = files.mapInPandas(parse, parsed)
     return rows.withColumnRenamed("__rejected", rejected) if rejected else rows.drop("__rejected")
+
+
+def rejected_cells(rows: DataFrame, rejected: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per value that :func:`read_workbooks` listed in the column ``rejected``: its place, column and text.
+
+    ``keep`` names further columns of its row.
+    """
+    cells = F.from_json(rejected, "map<string,string>")
+    return rows.where(F.col(rejected).isNotNull()).select(*(tag.name for tag in TAGS), F.explode(cells).alias("column_name", "value"), *keep)
