@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_blocks(df: DataFrame, block: str, path: str) -> None:
-    """Writes the binary column ``block``, whose values end with a zero byte, one after another: a file per partition."""
+def write_blocks(df: DataFrame, block: str, path: str, most: int) -> None:
+    """Writes the binary column ``block``, whose values end with a zero byte, one after another.
+
+    Every partition begins a file, and another one after ``most`` blocks:
+    files are read back as single values, which may have two gigabytes.
+    """
     last = F.octet_length(block)
     text = F.col(block).substr(F.lit(1), last - 1).cast("string").alias("value")
-    df.select(text).write.option("lineSep", "\0").option("compression", "none").text(path)
+    df.select(text).write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", most).text(path)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """``part`` (the number of the partition that wrote it) and ``content`` of every file under ``path``."""
-    part = F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("part")
+    """``part`` and ``content`` of every file under ``path``; parts are numbered in the order in which they were written."""
+    partition, file = (F.regexp_extract("path", found, 1).cast("long") for found in (r"part-(\d+)", r"-c(\d+)[.\w]*$"))
+    part = (F.shiftleft(partition, 24) + file).alias("part")
     return spark.read.format("binaryFile").load(path).where("length > 0").select(part, "content")

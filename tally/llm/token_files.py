@@ -32,6 +32,8 @@ MAGIC = 0x31425654
 HEAD = np.dtype([("magic", "<u4"), ("documents", "<u4"), ("tokens", "<u8"), ("kinds", "<u4"), ("size", "<u8")])
 #: A block is closed once it has this many tokens; a longer document gets a block of its own.
 BLOCK_TOKENS = 1 << 21
+#: Most blocks of a file.
+FILE_BLOCKS = 64
 #: Stands for a document without id.
 NO_ID = np.iinfo(np.int64).min
 
@@ -109,7 +111,7 @@ def write_tokens(docs: DataFrame, path: str, out: str, end_id: int, doc_id: str
 
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.length("text"))
-    write_blocks(ordered.mapInArrow(run, "block binary"), "block", out)
+    write_blocks(ordered.mapInArrow(run, "block binary"), "block", out, FILE_BLOCKS)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -129,13 +131,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                             pa.binary(), len(offsets) - 1, [None, pa.py_buffer(((offsets - offsets[0]) * 4).astype(np.int32)), pa.py_buffer(data)]
                         )
                         owner = pa.array(doc_ids[own], mask=doc_ids[own] == NO_ID)
-                        number = pa.array(np.full(len(owner), part.as_py(), np.int32))
+                        number = pa.array(np.full(len(owner), part.as_py(), np.int64))
                         yield pa.RecordBatch.from_arrays(
                             [number, pa.array(start + offsets[:-1]), owner, tokens], ["part", "start", "doc_id", "tokens"]
                         )
                     start += len(ids)
 
-    return read_files(spark, path).mapInArrow(run, "part int, start long, doc_id long, tokens binary")
+    return read_files(spark, path).mapInArrow(run, "part long, start long, doc_id long, tokens binary")
 
 
 def document_tokens(

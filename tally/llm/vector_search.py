@@ -7,8 +7,9 @@ m * (mean * mean + deviation * deviation), summed over the segments. Few wide
 segments are compared first, then more narrow ones, and only pairs that may
 still be among the best get their exact score.
 
-Queries are taken in blocks of bounded size. A block is sent to all tasks, and
-each task keeps the best rows of its part of the table for every query.
+Queries and rows are packed into blocks of bounded size, and Spark brings every
+block of queries to every block of rows. A task keeps the best rows that it has
+seen for every query. No query passes through the driver.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.sources.sinks import materialize
 from tally.sources.tables import read_table
 
-#: Queries of a block; with their components they are what a task holds at least.
+#: Vectors of a block; a task holds one block of rows and the queries of its blocks.
 BLOCK = 4096
 #: Numbers of segments, coarse to fine.
 LEVELS = (4, 16)
@@ -82,6 +84,45 @@ class _Best:
         self.found = tuple(column[place < self.k] for column in (query, score, id_))
 
 
+def _blocks(vectors: DataFrame, scale: int, name: str) -> DataFrame:
+    """The ids and components of up to ``BLOCK`` vectors in each row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(begin, BLOCK)
+                held = part.column("id").to_numpy().tobytes(), whole(part.column("vector"), scale).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in held], [f"{name}_ids", name])
+
+    return vectors.mapInArrow(run, f"{name}_ids binary, {name} binary")
+
+
+def _vectors(ids: pa.Scalar, components: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    own = np.frombuffer(ids.as_buffer(), np.int64)
+    return own, np.frombuffer(components.as_buffer(), np.float64).reshape(len(own), -1)
+
+
+def _compare(k: int):
+    """The best rows for every query, among all pairs of blocks that a task gets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[bytes, _Best] = {}
+        for batch in batches:
+            for query_ids, queries, row_ids, rows in zip(*batch.columns, strict=True):
+                key = query_ids.as_py()[:8]  # ids are distinct, so the first one names its block
+                if key not in best:
+                    best[key] = _Best(*_vectors(query_ids, queries), k)
+                ids, matrix = _vectors(row_ids, rows)
+                for begin in range(0, len(ids) if best[key].queries.size else 0, ROWS):
+                    best[key].add(ids[begin : begin + ROWS], matrix[begin : begin + ROWS])
+        for own in best.values():
+            query, score, id_ = own.found
+            columns = [pa.array(own.ids[query]), pa.array(id_), pa.array(score.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+    return run
+
+
 def search(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k best rows for every query, ties to the smaller id.
 
@@ -95,31 +136,9 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
     usable = lambda df: df.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector")).where(
         F.col("id").isNotNull() & F.col("vector").isNotNull() & finite
     )
-    rows = usable(rows)
-    asked = usable(queries).dropDuplicates(["id"])
-    blocks = -(-asked.count() // BLOCK)
-    spark, found = rows.sparkSession, None
-    for number in range(max(blocks, 1)):
-        block = asked.where(F.pmod(F.xxhash64("id"), F.lit(max(blocks, 1))) == number).toArrow().combine_chunks()
-        held = spark.sparkContext.broadcast((block.column("id").to_numpy(), whole(block.column("vector").combine_chunks(), scale)))
-
-        def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            ids, matrix = held.value
-            if not matrix.size:
-                return
-            best = _Best(ids, matrix, k)
-            for batch in batches:
-                for begin in range(0, batch.num_rows, ROWS):
-                    part = batch.slice(begin, ROWS)
-                    best.add(part.column("id").to_numpy(), whole(part.column("vector"), scale))
-            query, score, id_ = best.found
-            for i in range(0, len(query), 100_000):
-                own = slice(i, i + 100_000)
-                columns = [pa.array(ids[query[own]]), pa.array(id_[own]), pa.array(score[own].astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
-
-        part = rows.mapInArrow(run, "query_id long, vec_id long, score long")
-        found = part if found is None else found.unionByName(part)
+    asked = materialize(_blocks(usable(queries).dropDuplicates(["id"]), scale, "queries"))
+    pairs = _blocks(usable(rows), scale, "rows").crossJoin(asked).select("queries_ids", "queries", "rows_ids", "rows")
+    found = pairs.mapInArrow(_compare(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.files import read_files, write_blocks
-from tally.sources.sinks import output_root
+from tally.operators.joins import bounded_broadcast
+from tally.sources.sinks import materialize, output_root
 from tally.sources.tables import read_table
 
 BREAK = "\r\n"
@@ -32,7 +33,10 @@ PAGE = "urn:page:"
 #: Bytes that are read or inflated at a time, and bytes of records that leave a task together.
 STEP, BATCH = 1 << 16, 1 << 20
 
-INDEX = "part int, offset long, length long, record_id string, record_type string, uri string"
+#: Most records of a file.
+FILE_RECORDS = 20_000
+
+INDEX = "part long, offset long, length long, record_id string, record_type string, uri string"
 PAGES = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -53,8 +57,10 @@ def write_stream(pages: DataFrame, path: str, min_bytes: int = 0, date: str = "1
     page = F.col("page_id").cast("string")
     rows = pages.select("page_id", "url", payload.alias("payload"), _digest(payload.cast("binary")).alias("digest"))
     size = F.octet_length("payload")
-    first = rows.where(size >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("first"))
-    rows = rows.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)))
+    first = rows.where(size >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
+    # Only payloads that occur again need their page; while those are few, no page moves.
+    repeated = bounded_broadcast(materialize(first.where("n > 1").drop("n")))
+    rows = rows.join(repeated, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)))
 
     answer = F.concat(
         F.lit(f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "),
@@ -76,7 +82,8 @@ def write_stream(pages: DataFrame, path: str, min_bytes: int = 0, date: str = "1
     head = F.concat_ws(BREAK, F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields))
     record = F.concat(head, F.lit(RECORD_END), F.col("block")).alias("value")
     written = rows.withColumn("block", block).select(record)
-    written.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    written = written.write.option("lineSep", RECORD_END).option("compression", "gzip")
+    written.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _inflated(content: memoryview) -> Iterator[bytes]:
@@ -167,7 +174,7 @@ def normalise(spark: SparkSession, source: str, out: str) -> DataFrame:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "offset", "length", "record_id", "record_type", "uri"]
-        types = [pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
         for batch in batches:
             for part, content in zip(batch.column("part").to_pylist(), batch.column("content"), strict=True):
                 found = members(memoryview(content.as_buffer()))
@@ -179,7 +186,7 @@ def normalise(spark: SparkSession, source: str, out: str) -> DataFrame:
                         rows.append((part, offset, length, *about))
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    write_blocks(read_files(spark, source).select("content").mapInArrow(rewrite, "member binary"), "member", f"{out}/archives")
+    write_blocks(read_files(spark, source).select("content").mapInArrow(rewrite, "member binary"), "member", f"{out}/archives", FILE_RECORDS)
     read_files(spark, f"{out}/archives").mapInArrow(locate, INDEX).write.parquet(f"{out}/index")
     return spark.read.parquet(f"{out}/index")
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tally.llm.files import write_blocks
 from tally.llm.token_files import document_tokens, read_blocks, read_tokens, write_block, write_tokens
 
 
@@ -45,3 +46,10 @@ def test_odd_rows(spark, scratch_dir):
     assert [len(r.tokens) // 4 for r in found] == [3, 1, 3, 1, 1]
     write_tokens(docs.limit(0), path(), f"{scratch_dir}/b", 2)
     assert read_tokens(spark, f"{scratch_dir}/b").count() == 0
+
+
+def test_files_of_few_blocks_keep_the_order(spark, scratch_dir):
+    blocks = [write_block(np.array([i]), np.array([1]), np.array([i], "<u4")) for i in range(9)]
+    write_blocks(spark.createDataFrame([(bytes(b),) for b in blocks], "block binary").coalesce(1), "block", f"{scratch_dir}/a", 2)
+    found = read_tokens(spark, f"{scratch_dir}/a").orderBy("part", "start").collect()
+    assert [r.doc_id for r in found] == list(range(9)) and len({r.part for r in found}) == 5

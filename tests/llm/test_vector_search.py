@@ -35,3 +35,11 @@ def test_bounds_hold():
     for segments in (1, 4, 7, 30, 64):
         own = segment_statistics(x, segments)
         assert (own @ own.T >= x @ x.T - 1e-9).all()
+
+
+def test_queries_and_rows_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tally.llm.vector_search.BLOCK", 7)
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(4).integers(-40, 40, (150, 6)).astype(float).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    found = search(table, table.where("vec_id % 3 = 0"), k=4, scale=1)
+    assert {tuple(r) for r in found.collect()} == brute([(i, [x / 1024 for x in v]) for i, v in rows], range(0, 150, 3), 4)

@@ -5,7 +5,7 @@ import glob
 import gzip
 import hashlib
 
-from tally.llm.warc import RECORD_END, _inflated, archived_pages, member, normalise, read_records, records, write_stream
+from tally.llm.warc import RECORD_END, _inflated, archived_pages, member, normalise, read_archives, read_records, records, write_stream
 
 
 def expected(pages):
@@ -50,3 +50,12 @@ def test_many_members_are_read_in_steps():
     made = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(x), x) for x in html]
     for content in (b"".join(member(r) for r in made), gzip.compress(b"".join(made))):
         assert [record for _, record in records(_inflated(memoryview(content)))] == made
+
+
+def test_many_equal_pages_in_files_of_few_records(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("tally.llm.warc.FILE_RECORDS", 10)
+    pages = [(i, "same" if i % 3 == 0 else f"page {i}") for i in range(200)]
+    write_stream(spark.createDataFrame([(i, "http://a/", html) for i, html in pages], "page_id long, url string, html string"), f"{scratch_dir}/in")
+    index = normalise(spark, f"{scratch_dir}/in", scratch_dir)
+    assert index.groupBy("part").count().agg({"count": "max"}).first()[0] <= 10
+    assert rows(read_archives(spark, scratch_dir)) == rows(read_records(spark, scratch_dir, index)) == expected(pages)
