@@ -25,7 +25,7 @@ from tally.functions.numeric import (
     units_to_double,
 )
 from tally.operators.quality import key_violations, orphans
-from tally.operators.ranking import pareto, running_sum
+from tally.operators.ranking import pareto, running_sum, top_k_per_group
 from tally.plans.sqltext import money_text, percent_text, r2_units, units_double
 from tally.sources.conform import conform
 from tally.sources.schemas import CUSTOMERS, MAX_LENGTHS, SPENDS
@@ -568,14 +568,13 @@ def top_occupations_per_category(spark: SparkSession, root: str, k: int = 5) ->
         .groupBy("customer_id", "category")
         .agg(F.sum("spend").alias("_s"), F.count("spend").alias("_n"))
     )
-    w = Window.partitionBy("category").orderBy(_desc("_units"))
-    return (
+    means = (
         per.join(_customers(spark, root).select("customer_id", "occupation"), "customer_id")
         .groupBy("occupation", "category")
         .agg(round_ratio_units(F.sum("_s"), F.sum("_n")).alias("_units"))
-        .withColumn("spends_ranking", F.rank().over(w))
-        .filter(F.col("spends_ranking") <= k)
-        .select("occupation", "category", units_to_double("_units").alias("average_spends"), "spends_ranking")
+    )
+    return top_k_per_group(means, ["category"], [_desc("_units")], k, "spends_ranking").select(
+        "occupation", "category", units_to_double("_units").alias("average_spends"), "spends_ranking"
     )
 
 

@@ -24,14 +24,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.numeric import as_percent, trunc_ratio_units, units_to_double
 from tally.operators.joins import bounded_broadcast
 from tally.operators.metrics import growth_rate, penetration_units
 from tally.operators.quality import orphans
-from tally.operators.ranking import top_and_bottom, top_k
+from tally.operators.ranking import top_and_bottom, top_k, top_k_per_group
 from tally.plans.sqltext import trunc_units
 from tally.sources.conform import conform
 from tally.sources.schemas import DIM_DATE, SALES_BY_MAKERS, SALES_BY_STATE
@@ -220,10 +220,8 @@ def quarterly_top_makers(
         .groupBy("maker_name", "fiscal_year", "quarter")
         .agg(F.sum("sales_count").alias("sales_volume"))
     )
-    w = Window.partitionBy("fiscal_year", "quarter").orderBy(F.col("sales_volume").desc_nulls_first())
     return (
-        volume.withColumn("_rank", F.rank().over(w))
-        .filter(F.col("_rank") <= k)
+        top_k_per_group(volume, ["fiscal_year", "quarter"], [F.col("sales_volume").desc_nulls_first()], k)
         .select("maker_name", "quarter", "fiscal_year", "sales_volume")
         .orderBy("quarter", "fiscal_year", F.col("sales_volume").desc_nulls_first(), "maker_name")
     )
@@ -405,12 +403,9 @@ def top_penetration_states(
         .groupBy("vehicle_category", "state")
         .agg(penetration_units("electric_vehicles_sold", "total_vehicles_sold").alias("_units"))
     )
-    w = Window.partitionBy("vehicle_category").orderBy(
-        F.col("_units").desc_nulls_last(), F.col("state").asc_nulls_last()
-    )
+    order = [F.col("_units").desc_nulls_last(), F.col("state").asc_nulls_last()]
     return (
-        rates.withColumn("_n", F.row_number().over(w))
-        .filter(F.col("_n") <= k)
+        top_k_per_group(rates, ["vehicle_category"], order, k, "_n", keep_ties=False)
         .select("vehicle_category", "state", _rate_text(F.col("_units")).alias("penetration_rate"))
         .orderBy("vehicle_category", "_n")
     )
@@ -611,10 +606,9 @@ def _monthly_ev(spark: SparkSession, root: str, first: int | None = None, last:
 def peak_month(spark: SparkSession, root: str) -> DataFrame:
     """Per fiscal year, the calendar month with the most EV sales (a null sum counts as largest)."""
     months = _monthly_ev(spark, root)
-    w = Window.partitionBy("fiscal_year").orderBy(F.col("ev_sold").desc_nulls_first(), "month")
+    order = [F.col("ev_sold").desc_nulls_first(), F.col("month")]
     return (
-        months.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") == 1)
+        top_k_per_group(months, ["fiscal_year"], order, 1, keep_ties=False)
         .select("fiscal_year", "month", "ev_sold", "rank")
         .orderBy("fiscal_year")
     )
