@@ -28,7 +28,7 @@ from tally.llm.texts import byte_set, flat, mixed, slices, span_hashes, words
 from tally.sources.sinks import materialize
 from tally.sources.tables import read_table
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Bits of each filter for what is frequent.
 FILTER_BITS = 1 << 27
 #: Bytes between which phrases never reach, and those that only separate words.
