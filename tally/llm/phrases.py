@@ -28,7 +28,8 @@ from tally.llm.texts import byte_set, flat, mixed, slices, span_hashes, words
 from tally.sources.sinks import materialize
 from tally.sources.tables import read_table
 
-SHARD_BYTES = 8 << 20
+#: Words of a shard, and distinct words that a task gathers before it passes their counts on.
+SHARD_WORDS, GATHERED_WORDS = 1 << 20, 1 << 19
 #: Bits of each filter for what is frequent.
 FILTER_BITS = 1 << 27
 #: Bytes between which phrases never reach, and those that only separate words.
@@ -77,21 +78,34 @@ def _words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of a shard with its count, and each language's number of words under a null word."""
-    for part in slices(batches, "text", SHARD_BYTES):
+    """Words with their counts, and each language's number of words under a null word; Spark adds up repeated rows."""
+    lower = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+    held, size = [], 0
+
+    def counted() -> pa.RecordBatch:
+        langs, own, ids, n = (np.concatenate(column) if i > 1 else pa.concat_arrays(column) for i, column in enumerate(zip(*held, strict=True)))
+        ids, first, again = np.unique(ids, return_index=True, return_inverse=True)
+        n = np.bincount(again, n).astype(np.int64)
+        columns = [langs.take(pa.array(first)), own.take(pa.array(first)), pa.array(ids.view(np.int64)), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "word", "id", "n"])
+
+    for part in slices(batches, "text"):
         langs = part.column("lang")
         hashes, _, start, end, text = _words(part.column("text"), langs)
-        raw, lower = flat(part.column("text"))[0].tobytes(), bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+        raw = flat(part.column("text"))[0].tobytes()
         ids, first, n = np.unique(hashes, return_index=True, return_counts=True)
         own = [raw[a:b].translate(lower) for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [langs.take(pa.array(text[first])), pa.array(own, pa.binary()).cast(pa.string()), pa.array(ids.view(np.int64)), pa.array(n)],
-            ["lang", "word", "id", "n"],
-        )
+        held.append((langs.take(pa.array(text[first])), pa.array(own, pa.binary()).cast(pa.string()), ids, n))
+        size += len(ids)
+        if size >= GATHERED_WORDS:
+            yield counted()
+            held, size = [], 0
         names = langs.dictionary_encode()
         n = np.bincount(names.indices.to_numpy()[text], minlength=len(names.dictionary))
         nothing = [pa.nulls(len(n), pa.string()), pa.array(np.zeros(len(n), np.int64)), pa.array(n.astype(np.int64))]
         yield pa.RecordBatch.from_arrays([names.dictionary, *nothing], ["lang", "word", "id", "n"])
+    if held:
+        yield counted()
 
 
 def _inside(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -129,9 +143,16 @@ def _shards(docs: DataFrame, lengths: range, frequent: np.ndarray, pairs: np.nda
     shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
     names = [f"w{i}" for i in range(1, lengths[-1] + 1)]
 
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for phrases, n in count_phrases(*map(np.concatenate, zip(*held, strict=True)), lengths):
+            missing = [pa.nulls(len(n), pa.int64())] * (len(names) - phrases.shape[1])
+            columns = [*(pa.array(column.view(np.int64)) for column in np.ascontiguousarray(phrases.T)), *missing]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n.astype(np.int64))], [*names, "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, pairs = shared.value
-        for part in slices(batches, "text", SHARD_BYTES):
+        held, size = [], 0
+        for part in slices(batches, "text"):
             hashes, on, *_ = _words(part.column("text"), part.column("lang"))
             known = _inside(frequent, hashes)
             on[:-1] &= known[:-1] & known[1:]
@@ -139,9 +160,13 @@ def _shards(docs: DataFrame, lengths: range, frequent: np.ndarray, pairs: np.nda
                 on[:-1] &= _inside(pairs, _pair(hashes[:-1], hashes[1:]))
             used = on.copy()
             used[1:] |= on[:-1]
-            for phrases, n in count_phrases(hashes[used], on[used], lengths):
-                columns = [pa.array(phrases[:, i].view(np.int64)) if i < phrases.shape[1] else pa.nulls(len(n), pa.int64()) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n.astype(np.int64))], [*names, "n"])
+            held.append((hashes[used], on[used]))
+            size += int(used.sum())
+            if size >= SHARD_WORDS:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
 
     found = docs.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
     return found.groupBy(*names).agg(F.sum("n").alias("n"))
