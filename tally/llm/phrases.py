@@ -9,18 +9,19 @@ them by the words behind. Interval sizes are counts, and Spark adds them up
 over all shards.
 
 A phrase is as rare as its rarest part at most. Words are therefore counted
-first, then pairs of frequent words, then longer phrases all of whose pairs
-are frequent. What is frequent travels to the tasks as a bit filter of fixed
+first, then pairs of frequent words, then phrases of three words whose pairs are
+frequent, and so on. What is frequent travels to the tasks as a bit filter of fixed
 size; it lets too much through at worst, and final counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.private_data import _bits, _hash
@@ -84,10 +85,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> pa.RecordBatch:
         langs, own, ids, n = (np.concatenate(column) if i > 1 else pa.concat_arrays(column) for i, column in enumerate(zip(*held, strict=True)))
-        ids, first, again = np.unique(ids, return_index=True, return_inverse=True)
-        n = np.bincount(again, n).astype(np.int64)
-        columns = [langs.take(pa.array(first)), own.take(pa.array(first)), pa.array(ids.view(np.int64)), pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "word", "id", "n"])
+        _, first, again = np.unique(ids, return_index=True, return_inverse=True)
+        columns = [langs.take(pa.array(first)), own.take(pa.array(first)), pa.array(np.bincount(again, n).astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
 
     for part in slices(batches, "text"):
         langs = part.column("lang")
@@ -102,19 +102,35 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
         names = langs.dictionary_encode()
         n = np.bincount(names.indices.to_numpy()[text], minlength=len(names.dictionary))
-        nothing = [pa.nulls(len(n), pa.string()), pa.array(np.zeros(len(n), np.int64)), pa.array(n.astype(np.int64))]
-        yield pa.RecordBatch.from_arrays([names.dictionary, *nothing], ["lang", "word", "id", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [names.dictionary, pa.nulls(len(n), pa.string()), pa.array(n.astype(np.int64))], ["lang", "word", "n"]
+        )
     if held:
         yield counted()
 
 
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of single words with the hash that stands for each in phrases."""
+    for batch in batches:
+        hashes = _words(batch.column("word"), batch.column("lang"))[0]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes.view(np.int64))], ["lang", "word", "n", "id"])
+
+
 def _inside(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     position = hashes.view(np.int64) % FILTER_BITS
     return (bits[position >> 3] >> (position & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first ^ (second << np.uint64(1) | second >> np.uint64(63))
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    """A hash of words in a row: each one turned by one bit more than the word before it."""
+    turned = [word << np.uint64(i) | word >> np.uint64(64 - i) if i else word for i, word in enumerate(words)]
+    return np.bitwise_xor.reduce(turned)
+
+
+def _key_column(names: list[str]) -> Column:
+    """``_key`` of columns."""
+    turned = [F.shiftleft(name, i).bitwiseOR(F.shiftrightunsigned(name, 64 - i)) if i else F.col(name) for i, name in enumerate(names)]
+    return reduce(Column.bitwiseXOR, turned)
 
 
 def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,26 +154,30 @@ def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterato
             yield known[sequence[begin[:, None] + np.arange(length)] - 1], n
 
 
-def _shards(docs: DataFrame, lengths: range, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
-    """``w1`` and so on (word hashes) and ``n`` of all phrases that may be frequent, summed over shards."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
-    names = [f"w{i}" for i in range(1, lengths[-1] + 1)]
+def _shards(docs: DataFrame, length: int, filters: list[np.ndarray]) -> DataFrame:
+    """``w1`` and so on (word hashes) and ``n`` of all phrases of ``length`` words whose parts are frequent, summed over shards.
+
+    ``filters`` hold the frequent words, pairs and so on up to one word less.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    names = [f"w{i}" for i in range(1, length + 1)]
 
     def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for phrases, n in count_phrases(*map(np.concatenate, zip(*held, strict=True)), lengths):
-            missing = [pa.nulls(len(n), pa.int64())] * (len(names) - phrases.shape[1])
-            columns = [*(pa.array(column.view(np.int64)) for column in np.ascontiguousarray(phrases.T)), *missing]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n.astype(np.int64))], [*names, "n"])
+        for phrases, n in count_phrases(*map(np.concatenate, zip(*held, strict=True)), range(length, length + 1)):
+            words = list(np.ascontiguousarray(phrases.T))
+            kept = pa.array(_inside(shared.value[-1], _key(words[:-1])) & _inside(shared.value[-1], _key(words[1:])))
+            columns = [pa.array(column.view(np.int64)) for column in words]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n.astype(np.int64))], [*names, "n"]).filter(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, pairs = shared.value
+        frequent, *pairs = shared.value[:2]
         held, size = [], 0
         for part in slices(batches, "text"):
             hashes, on, *_ = _words(part.column("text"), part.column("lang"))
             known = _inside(frequent, hashes)
             on[:-1] &= known[:-1] & known[1:]
-            if pairs is not None:
-                on[:-1] &= _inside(pairs, _pair(hashes[:-1], hashes[1:]))
+            for known in pairs:
+                on[:-1] &= _inside(known, _key([hashes[:-1], hashes[1:]]))
             used = on.copy()
             used[1:] |= on[:-1]
             held.append((hashes[used], on[used]))
@@ -188,17 +208,16 @@ def collocations(
     source = docs.select(
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang")
     )
-    found = source.mapInArrow(_count_words, "lang string, word string, id long, n long").groupBy("lang", "word", "id")
+    found = source.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word")
     found = materialize(found.agg(F.sum("n").alias("n")).where(f"word is null or n >= {least}"))
-    single = found.where("word is not null")
-    frequent = _bits(single, "id", FILTER_BITS)
-    pairs = materialize(_shards(source, range(2, 3), frequent).where(F.col("n") >= least))
-    counts = single.select(F.array("id").alias("words"), "n").unionByName(pairs.select(F.array("w1", "w2").alias("words"), "n"))
-    if longest > 2:
-        turned = F.shiftleft("w2", 1).bitwiseOR(F.shiftrightunsigned("w2", 63))
-        near = _bits(pairs.select(F.col("w1").bitwiseXOR(turned).alias("pair")), "pair", FILTER_BITS)
-        more = _shards(source, range(3, longest + 1), frequent, near).where(F.col("n") >= least)
-        counts = counts.unionByName(more.select(F.array_compact(F.array(*more.columns[:-1])).alias("words"), "n"))
+    single = materialize(found.where("word is not null").mapInArrow(_named, "lang string, word string, n long, id long"))
+    counts, filters = single.select(F.array("id").alias("words"), "n"), [_bits(single, "id", FILTER_BITS)]
+    for length in range(2, longest + 1):
+        longer = materialize(_shards(source, length, filters).where(F.col("n") >= least))
+        names = longer.columns[:-1]
+        counts = counts.unionByName(longer.select(F.array(*names).alias("words"), "n"))
+        if length < longest:
+            filters.append(_bits(longer.select(_key_column(names).alias("key")), "key", FILTER_BITS))
     counts = materialize(counts)
 
     candidates = counts.where(F.size("words") > 1).withColumnRenamed("n", "a")
