@@ -9,19 +9,18 @@ them by the words behind. Interval sizes are counts, and Spark adds them up
 over all shards.
 
 A phrase is as rare as its rarest part at most. Words are therefore counted
-first, then pairs of frequent words, then phrases of three words whose pairs are
-frequent, and so on. What is frequent travels to the tasks as a bit filter of fixed
+first, then pairs of frequent words under a single hash, then all phrases whose
+pairs are frequent. What is frequent travels to the tasks as a bit filter of fixed
 size; it lets too much through at worst, and final counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.private_data import _bits, _hash
@@ -121,16 +120,9 @@ def _inside(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[position >> 3] >> (position & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _key(words: list[np.ndarray]) -> np.ndarray:
-    """A hash of words in a row: each one turned by one bit more than the word before it."""
-    turned = [word << np.uint64(i) | word >> np.uint64(64 - i) if i else word for i, word in enumerate(words)]
-    return np.bitwise_xor.reduce(turned)
-
-
-def _key_column(names: list[str]) -> Column:
-    """``_key`` of columns."""
-    turned = [F.shiftleft(name, i).bitwiseOR(F.shiftrightunsigned(name, 64 - i)) if i else F.col(name) for i, name in enumerate(names)]
-    return reduce(Column.bitwiseXOR, turned)
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two words in a row."""
+    return mixed(first ^ (second << np.uint64(1) | second >> np.uint64(63)))
 
 
 def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -154,30 +146,30 @@ def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterato
             yield known[sequence[begin[:, None] + np.arange(length)] - 1], n
 
 
-def _shards(docs: DataFrame, length: int, filters: list[np.ndarray]) -> DataFrame:
-    """``w1`` and so on (word hashes) and ``n`` of all phrases of ``length`` words whose parts are frequent, summed over shards.
+def _shards(docs: DataFrame, longest: int, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """``w1`` and so on (word hashes) and ``n`` of the phrases of frequent pairs, summed over shards.
 
-    ``filters`` hold the frequent words, pairs and so on up to one word less.
+    Without ``pairs``, ``w1`` is the hash of a pair of frequent words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
-    names = [f"w{i}" for i in range(1, length + 1)]
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
+    names = [f"w{i}" for i in range(1, 2 if pairs is None else longest + 1)]
 
     def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for phrases, n in count_phrases(*map(np.concatenate, zip(*held, strict=True)), range(length, length + 1)):
-            words = list(np.ascontiguousarray(phrases.T))
-            kept = pa.array(_inside(shared.value[-1], _key(words[:-1])) & _inside(shared.value[-1], _key(words[1:])))
+        for phrases, n in count_phrases(*map(np.concatenate, zip(*held, strict=True)), range(2, longest + 1)):
+            words = list(np.ascontiguousarray(phrases.T)) if shared.value[1] is not None else [_pair(*phrases.T)]
             columns = [pa.array(column.view(np.int64)) for column in words]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n.astype(np.int64))], [*names, "n"]).filter(kept)
+            missing = [pa.nulls(len(n), pa.int64())] * (len(names) - len(columns))
+            yield pa.RecordBatch.from_arrays([*columns, *missing, pa.array(n.astype(np.int64))], [*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, *pairs = shared.value[:2]
+        frequent, pairs = shared.value
         held, size = [], 0
         for part in slices(batches, "text"):
             hashes, on, *_ = _words(part.column("text"), part.column("lang"))
             known = _inside(frequent, hashes)
             on[:-1] &= known[:-1] & known[1:]
-            for known in pairs:
-                on[:-1] &= _inside(known, _key([hashes[:-1], hashes[1:]]))
+            if pairs is not None:
+                on[:-1] &= _inside(pairs, _pair(hashes[:-1], hashes[1:]))
             used = on.copy()
             used[1:] |= on[:-1]
             held.append((hashes[used], on[used]))
@@ -211,13 +203,11 @@ def collocations(
     found = source.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word")
     found = materialize(found.agg(F.sum("n").alias("n")).where(f"word is null or n >= {least}"))
     single = materialize(found.where("word is not null").mapInArrow(_named, "lang string, word string, n long, id long"))
-    counts, filters = single.select(F.array("id").alias("words"), "n"), [_bits(single, "id", FILTER_BITS)]
-    for length in range(2, longest + 1):
-        longer = materialize(_shards(source, length, filters).where(F.col("n") >= least))
-        names = longer.columns[:-1]
-        counts = counts.unionByName(longer.select(F.array(*names).alias("words"), "n"))
-        if length < longest:
-            filters.append(_bits(longer.select(_key_column(names).alias("key")), "key", FILTER_BITS))
+    frequent = _bits(single, "id", FILTER_BITS)
+    pairs = _bits(_shards(source, 2, frequent).where(F.col("n") >= least), "w1", FILTER_BITS)
+    longer = _shards(source, longest, frequent, pairs).where(F.col("n") >= least)
+    words = F.array_compact(F.array(*longer.columns[:-1])).alias("words")
+    counts = single.select(F.array("id").alias("words"), "n").unionByName(longer.select(words, "n"))
     counts = materialize(counts)
 
     candidates = counts.where(F.size("words") > 1).withColumnRenamed("n", "a")
