@@ -101,3 +101,18 @@ def test_components_of_a_shuffled_path(spark, size):
     order = np.random.default_rng(size).permutation(size).tolist()
     links = spark.createDataFrame([*zip(order, order[1:])], "a long, b long")
     assert {r.node: r.component for r in components(links, "a", "b").collect()} == dict.fromkeys(range(1, size), 0)
+
+
+def test_components_of_links_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr("tally.llm.components.PART", 150)
+    ends = np.random.default_rng(5).integers(0, 900, (700, 2)).tolist() + [[7, 7], [1000, 1001], [1001, 1000], [1000, 1001]]
+    low = {node: node for pair in ends for node in pair}
+    while any(low[a] != low[b] for a, b in ends):
+        for a, b in ends:
+            low[a] = low[b] = min(low[a], low[b])
+    found = components(spark.createDataFrame(ends, "a long, b long"), "a", "b").collect()
+    assert sorted((r.node, r.component) for r in found) == sorted((a, b) for a, b in low.items() if a != b)
+
+
+def test_components_without_links(spark):
+    assert components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
