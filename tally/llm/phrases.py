@@ -30,6 +30,8 @@ from tally.sources.tables import read_table
 
 #: Words of a shard, and distinct words that a task gathers before it passes their counts on.
 SHARD_WORDS, GATHERED_WORDS = 1 << 20, 1 << 19
+#: Phrases that leave a task at once.
+ROWS = 1 << 16
 #: Bits of each filter for what is frequent.
 FILTER_BITS = 1 << 27
 #: Bytes between which phrases never reach, and those that only separate words.
@@ -41,17 +43,18 @@ class Index:
     """The places of a sequence of ids in order of their next ``depth`` ids. Id 0 ends a run of words."""
 
     def __init__(self, ids: np.ndarray, depth: int) -> None:
-        rank, width = ids, 1
-        self.order = np.argsort(ids, kind="stable") if depth == 1 else None
+        rank, width = ids.astype(np.int32), 1
+        self.order = np.argsort(ids, kind="stable").astype(np.int32) if depth == 1 else None
         while width < depth:
-            behind = np.concatenate([rank[width:], np.zeros(min(width, len(rank)), np.int64)])
-            both = rank * (int(rank.max(initial=0)) + 1) + behind
-            self.order = np.argsort(both, kind="stable")
-            rank = np.empty_like(rank)
-            rank[self.order] = np.cumsum(np.diff(both[self.order], prepend=both[self.order][:1]) != 0)
+            both = rank * np.int64(int(rank.max(initial=0)) + 1)
+            both[: max(len(rank) - width, 0)] += rank[width:]
+            self.order = np.argsort(both, kind="stable").astype(np.int32)
+            both = both[self.order]
+            rank[self.order] = np.cumsum(np.diff(both, prepend=both[:1]) != 0, dtype=np.int32)
             width *= 2
+        del rank
         place = np.empty_like(self.order)
-        place[self.order] = np.arange(len(ids))
+        place[self.order] = np.arange(len(ids), dtype=np.int32)
         self.first = ids[self.order]
         self.following = place[(self.order + 1) % max(len(ids), 1)]
 
@@ -59,7 +62,9 @@ class Index:
         """The interval of every place one word longer, from those of all phrases one word shorter."""
         behind = interval[self.following]
         new = (self.first[1:] != self.first[:-1]) | (behind[1:] != behind[:-1])
-        return np.concatenate([[0], np.cumsum(new)])[: len(interval)]
+        result = np.zeros(len(interval), np.int32)
+        np.cumsum(new, out=result[1:])
+        return result
 
 
 def _words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -126,13 +131,16 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of every phrase's words and how often it occurs; ``on`` tells where phrases go on."""
+    """For each length, the hashes of every phrase's words and how often it occurs, ``ROWS`` phrases at a time.
+
+    ``on`` tells where phrases go on.
+    """
     known, ids = np.unique(hashes, return_inverse=True)
-    at = np.arange(len(ids)) + np.concatenate([[0], np.cumsum(~on)])[: len(ids)]
-    sequence = np.zeros(len(ids) + int((~on).sum()), np.int64)
-    sequence[at] = ids + 1
+    sequence = np.zeros(len(ids) + int((~on).sum()), np.int32)
+    sequence[np.arange(len(ids)) + np.concatenate([[0], np.cumsum(~on)])[: len(ids)]] = ids + 1
+    del ids
     index = Index(sequence, lengths[-1])
-    interval = np.zeros(len(sequence), np.int64)
+    interval = np.zeros(len(sequence), np.int32)
     inside = sequence > 0
     whole = np.ones(len(sequence), bool)
     for length in range(1, lengths[-1] + 1):
@@ -140,10 +148,12 @@ def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterato
         whole[: len(whole) - length + 1] &= inside[length - 1 :]
         whole[len(whole) - length + 1 :] = False
         if length in lengths:
-            begin = np.flatnonzero(np.diff(interval, prepend=-1))
-            n, begin = np.diff(np.append(begin, len(interval))), index.order[begin]
+            begin = np.flatnonzero(np.diff(interval, prepend=-1)).astype(np.int32)
+            n, begin = np.diff(begin, append=np.int32(len(interval))), index.order[begin]
             n, begin = n[whole[begin]], begin[whole[begin]]
-            yield known[sequence[begin[:, None] + np.arange(length)] - 1], n
+            for first in range(0, len(n), ROWS):
+                places = begin[first : first + ROWS, None] + np.arange(length)
+                yield known[sequence[places] - 1], n[first : first + ROWS]
 
 
 def _shards(docs: DataFrame, longest: int, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:

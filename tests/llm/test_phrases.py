@@ -1,12 +1,13 @@
 """Phrases and their scores against counting every phrase one by one."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tally.llm.phrases import Index, collocations
+from tally.llm.phrases import Index, collocations, count_phrases
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -61,3 +62,14 @@ def test_intervals_hold_the_places_of_equal_phrases():
         around = [(tuple(ids[i : i + length].tolist()), own) for i, own in zip(index.order, interval, strict=True)]
         runs = [(words, own) for words, own in around if len(words) == length and 0 not in words]
         assert len({words for words, _ in runs}) == len({own for _, own in runs}) == len(set(runs)) == 3**length
+
+
+def test_counting_takes_few_bytes_for_each_word():
+    values = np.random.default_rng(3)
+    hashes, on = values.integers(0, 50_000, 300_000).astype(np.uint64), values.random(300_000) < 0.8
+    tracemalloc.start()
+    found = sum(int(n.sum()) for _, n in count_phrases(hashes, on, range(2, 5)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == sum(int(np.all([on[i : len(on) - size + 1 + i] for i in range(size - 1)], axis=0).sum()) for size in (2, 3, 4))
+    assert peak < 80 * len(hashes)
