@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
+from tally.llm.private_data import _bits
 from tally.llm.texts import flat, mixed, slices, span_hashes, window_hashes, words
 from tally.operators.joins import bounded_broadcast
 from tally.sources.sinks import materialize
@@ -47,6 +48,8 @@ MARGIN = 4.5
 BEST = 2
 #: Shingles that leave a task at once.
 ROWS = 1 << 18
+#: Bits of each filter for common shingles.
+FILTER_BITS = 1 << 25
 
 _NONE = np.uint32(0xFFFFFFFF)
 
@@ -183,20 +186,52 @@ def _sets(width: int):
     return run
 
 
-def _shingles(width: int):
-    """One row for each shingle of every text."""
+def _holders(width: int):
+    """How many texts hold each shingle, summed over slices."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            values, n = np.unique(shingle_sets(part.column("text"), width)[0], return_counts=True)
+            for first in range(0, len(n), ROWS):
+                columns = [values[first : first + ROWS].view(np.int64), n[first : first + ROWS].astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["value", "n"])
+
+    return run
+
+
+def rarest(shingles: np.ndarray, begin: np.ndarray, filters: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the sets that start at ``begin``: the rarest shingles, where each one's set is, and how many are left from it on.
+
+    ``filters`` are bit filters of ever more common shingles, so every set is
+    read in one order. Shingles are listed while at least ``percent`` of the set are left.
+    """
+    size = np.diff(begin)
+    own = np.repeat(np.arange(len(size)), size)
+    level = np.zeros(len(own), np.uint8)
+    for bits in filters:
+        position = shingles.view(np.int64) % (8 * len(bits))
+        level += bits[position >> 3] >> (position & 7).astype(np.uint8) & 1
+    left = begin[own + 1] - np.arange(len(own))
+    kept = 100 * left >= percent * size[own]
+    order = np.lexsort((shingles, level, own))[kept]
+    return shingles[order], own[kept], left[kept]
+
+
+def _rare_shingles(texts: DataFrame, filters: list[np.ndarray], width: int, percent: int) -> DataFrame:
+    """``id``, ``n`` (shingles of the text), ``value`` and ``left`` for the rarest shingles of every text."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             shingles, begin = shingle_sets(part.column("text"), width)
-            size = np.diff(begin)
-            own = np.repeat(np.arange(len(size)), size)
+            value, own, left = rarest(shingles, begin, shared.value, percent)
             for first in range(0, len(own), ROWS):
                 at = own[first : first + ROWS]
-                columns = [part.column("id").take(pa.array(at)), size[at], shingles[first : first + ROWS].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["id", "n", "value"])
+                counts = [np.diff(begin)[at], value[first : first + ROWS].view(np.int64), left[first : first + ROWS]]
+                columns = [part.column("id").take(pa.array(at)), *(pa.array(column) for column in counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "value", "left"])
 
-    return run
+    return texts.mapInArrow(run, "id long, n long, value long, left long")
 
 
 def _links_of_common_values(
@@ -212,7 +247,9 @@ def _links_of_common_values(
     the first one that two texts share: from there on both still hold all that
     they have in common. If that is too little for the threshold, they are not
     similar, so only the rarest shingles of a text need lists, and texts that
-    share a template part at once.
+    share a template part at once. How common a shingle is travels to the tasks
+    as bit filters of fixed size, so only the rarest shingles leave them. A
+    filter may take a few rare ones for common, but does so in every text.
     """
     long = bounded_broadcast(lists.where(F.col("length") > WINDOW).select("value"))
     held = classes.select("id", F.size("listed").alias("n"), F.explode("listed").alias("value")).join(long, "value")
@@ -220,14 +257,16 @@ def _links_of_common_values(
     held = held.join(found.withColumnRenamed("node", "id"), "id", "left")
     held = bounded_broadcast(materialize(held.select("id", F.coalesce("component", "id").alias("component"))))
 
-    texts = source.join(held.select("id"), "id").dropDuplicates(["id"])
-    shingles = materialize(texts.mapInArrow(_shingles(width), "id long, n long, value long"))
-    common = shingles.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > WINDOW)
-    placed = shingles.join(bounded_broadcast(materialize(common)), "value", "left")
-    rarest = Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(0)), "value")
-    placed = placed.select("id", "n", "value", (F.col("n") + 1 - F.row_number().over(rarest)).alias("left"))
+    texts = source.join(held.select("id"), "id")
+    holders = texts.mapInArrow(_holders(width), "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    common = materialize(holders.where(F.col("n") > WINDOW))
+    most = common.agg(F.max("n")).first()[0] or 0
+    filters, least = [], WINDOW
+    while least < most:
+        filters.append(_bits(common.where(F.col("n") > least), "value", FILTER_BITS))
+        least *= 8
     percent = round(100 * threshold)
-    rare = materialize(placed.where(100 * F.col("left") >= percent * F.col("n")).join(held, "id"))
+    rare = materialize(_rare_shingles(texts.dropDuplicates(["id"]), filters, width, percent).join(held, "id"))
 
     several = rare.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
     several = several.where("x < y").select("value", F.ceil(F.col("n") / LIST_PART).cast("int").alias("parts"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tally.llm.components import components
-from tally.llm.near_duplicates import document_duplicates, keep_one_of_each, near_duplicates
+from tally.llm.near_duplicates import document_duplicates, keep_one_of_each, near_duplicates, rarest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -116,3 +116,12 @@ def test_components_of_links_in_many_parts(spark, monkeypatch):
 
 def test_components_without_links(spark):
     assert components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_rarest_shingles_of_every_set_come_first_in_one_order():
+    sets = [[1, 2, 3, 4, 5, 6, 7, 8, 9, 10], [], [3], [2, 3, 11, 12]]
+    begin = np.cumsum([0, *map(len, sets)])
+    filters = [np.packbits(np.isin(np.arange(64), own), bitorder="little") for own in ([1, 2, 3, 4], [2, 3])]
+    value, own, left = rarest(np.array(sum(sets, []), np.uint64), begin, filters, 50)
+    found = list(zip(own.tolist(), value.tolist(), left.tolist(), strict=True))
+    assert found == [(0, 5, 10), (0, 6, 9), (0, 7, 8), (0, 8, 7), (0, 9, 6), (0, 10, 5), (2, 3, 1), (3, 11, 4), (3, 12, 3), (3, 2, 2)]
