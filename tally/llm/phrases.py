@@ -9,9 +9,14 @@ them by the words behind. Interval sizes are counts, and Spark adds them up
 over all shards.
 
 A phrase is as rare as its rarest part at most. Words are therefore counted
-first, then pairs of frequent words under a single hash, then all phrases whose
-pairs are frequent. What is frequent travels to the tasks as a bit filter of fixed
-size; it lets too much through at worst, and final counts are exact.
+first, then pairs of frequent words, then all phrases whose pairs are frequent.
+What is frequent travels to the tasks as a bit filter of fixed size; it lets too
+much through at worst, and final counts are exact.
+
+Until its count is known, a phrase is one hash. Shards send their hashes in
+order, as differences, so a phrase takes a few bytes. The words of frequent
+phrases are read from the texts afterwards: each shard also sends a mark of one
+text that holds the phrase, and only texts of the smallest mark spell it.
 """
 
 from __future__ import annotations
@@ -34,6 +39,12 @@ SHARD_WORDS, GATHERED_WORDS = 1 << 20, 1 << 19
 ROWS = 1 << 16
 #: Bits of each filter for what is frequent.
 FILTER_BITS = 1 << 27
+#: Bits of the filter for phrases to spell.
+SPELT_BITS = 1 << 28
+#: Ranges of hashes; the phrases of one are summed in one group.
+RANGES = 1 << 10
+#: Bits of a pair's hash while pairs are counted.
+PAIR_BITS = 40
 #: Bytes between which phrases never reach, and those that only separate words.
 ENDS = b".,;:!?\n\v\f\r"
 _IS_END, _IS_GAP = byte_set(ENDS), byte_set(b" \t" + ENDS)
@@ -121,7 +132,7 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _inside(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    position = hashes.view(np.int64) % FILTER_BITS
+    position = hashes.view(np.int64) % (8 * len(bits))
     return (bits[position >> 3] >> (position & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -130,19 +141,22 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first ^ (second << np.uint64(1) | second >> np.uint64(63)))
 
 
-def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of every phrase's words and how often it occurs, ``ROWS`` phrases at a time.
+def _short(pairs: np.ndarray) -> np.ndarray:
+    return pairs >> np.uint64(64 - PAIR_BITS)
 
-    ``on`` tells where phrases go on.
-    """
-    known, ids = np.unique(hashes, return_inverse=True)
+
+def _places(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, the first word of one place of every phrase and how often the phrase occurs, ``ROWS`` at a time."""
+    ids = np.unique(hashes, return_inverse=True)[1]
     sequence = np.zeros(len(ids) + int((~on).sum()), np.int32)
     sequence[np.arange(len(ids)) + np.concatenate([[0], np.cumsum(~on)])[: len(ids)]] = ids + 1
     del ids
     index = Index(sequence, lengths[-1])
     interval = np.zeros(len(sequence), np.int32)
     inside = sequence > 0
-    whole = np.ones(len(sequence), bool)
+    del sequence
+    word = np.cumsum(inside, dtype=np.int32) - np.int32(1)
+    whole = np.ones(len(inside), bool)
     for length in range(1, lengths[-1] + 1):
         interval = index.extended(interval)
         whole[: len(whole) - length + 1] &= inside[length - 1 :]
@@ -150,48 +164,137 @@ def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterato
         if length in lengths:
             begin = np.flatnonzero(np.diff(interval, prepend=-1)).astype(np.int32)
             n, begin = np.diff(begin, append=np.int32(len(interval))), index.order[begin]
-            n, begin = n[whole[begin]], begin[whole[begin]]
+            n, begin = n[whole[begin]], word[begin[whole[begin]]]
             for first in range(0, len(n), ROWS):
-                places = begin[first : first + ROWS, None] + np.arange(length)
-                yield known[sequence[places] - 1], n[first : first + ROWS]
+                yield length, begin[first : first + ROWS], n[first : first + ROWS]
 
 
-def _shards(docs: DataFrame, longest: int, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
-    """``w1`` and so on (word hashes) and ``n`` of the phrases of frequent pairs, summed over shards.
+def count_phrases(hashes: np.ndarray, on: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashes of every phrase's words and how often it occurs, ``ROWS`` phrases at a time.
 
-    Without ``pairs``, ``w1`` is the hash of a pair of frequent words.
+    ``on`` tells where phrases go on.
+    """
+    for length, begin, n in _places(hashes, on, lengths):
+        yield hashes[begin[:, None] + np.arange(length)], n
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes of ``values``, then all second ones and so on, so that bytes of zero lie together."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed(keys: np.ndarray, n: np.ndarray, marks: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A row for each range of hashes of ``bits`` bits: the hashes in order, as differences, with their counts and marks."""
+    order = np.argsort(keys)
+    keys, n, marks = keys[order], n[order].astype(np.uint32), marks[order]
+    width = (1 << bits) // RANGES
+    ends = np.searchsorted(keys, np.array([width * i - 1 for i in range(1, RANGES + 1)], np.uint64), "right")
+    begins = np.concatenate([[0], ends[:-1]])
+    own = np.flatnonzero(ends > begins)
+    rows = [slice(a, b) for a, b in zip(begins[own].tolist(), ends[own].tolist(), strict=True)]
+    columns = [[_planes(np.diff(keys[at], prepend=np.uint64(0))) for at in rows], [_planes(n[at]) for at in rows], [marks[at].tobytes() for at in rows]]
+    return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["range", "keys", "n", "marks"])
+
+
+def _summed(least: int):
+    """The hashes of one range that occur ``least`` times or more in all shards, and a hash of each with its smallest mark."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(_from_planes(row, np.uint64)) for row in rows["keys"].to_pylist()])
+        n = np.concatenate([_from_planes(row, np.uint32) for row in rows["n"].to_pylist()]).astype(np.int64)
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        n, marks, keys = np.add.reduceat(n[order], first), np.minimum.reduceat(marks[order], first), keys[first]
+        often = n >= least
+        columns = [keys[often].view(np.int64), n[often], _marked(keys[often], marks[often]).view(np.int64)]
+        return pa.table(columns, ["key", "n", "marked"])
+
+    return run
+
+
+def _marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return mixed(keys ^ mixed(marks.astype(np.uint64) + np.uint64(1)))
+
+
+def _phrase_words(part: pa.RecordBatch, frequent: np.ndarray, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of phrases that may be frequent: their hashes, whether a phrase goes on after each, and the mark of its text."""
+    hashes, on, _, _, text = _words(part.column("text"), part.column("lang"))
+    begin = np.searchsorted(text, np.arange(len(part) + 1))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+    marks = (mixed(total[begin[1:]] - total[begin[:-1]]) >> np.uint64(56)).astype(np.uint8)
+    known = _inside(frequent, hashes)
+    on[:-1] &= known[:-1] & known[1:]
+    if pairs is not None:
+        on[:-1] &= _inside(pairs, _short(_pair(hashes[:-1], hashes[1:])))
+    used = on.copy()
+    used[1:] |= on[:-1]
+    return hashes[used], on[used], marks[text[used]]
+
+
+def _frequent(docs: DataFrame, least: int, longest: int, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """``key``, ``n`` and ``marked`` of the phrases of frequent pairs that occur ``least`` times or more.
+
+    Without ``pairs``, of pairs of frequent words under a short hash; a few that share it may be too rare.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
-    names = [f"w{i}" for i in range(1, 2 if pairs is None else longest + 1)]
 
-    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for phrases, n in count_phrases(*map(np.concatenate, zip(*held, strict=True)), range(2, longest + 1)):
-            words = list(np.ascontiguousarray(phrases.T)) if shared.value[1] is not None else [_pair(*phrases.T)]
-            columns = [pa.array(column.view(np.int64)) for column in words]
-            missing = [pa.nulls(len(n), pa.int64())] * (len(names) - len(columns))
-            yield pa.RecordBatch.from_arrays([*columns, *missing, pa.array(n.astype(np.int64))], [*names, "n"])
+    def counted(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, on, marks = map(np.concatenate, zip(*held, strict=True))
+        found = []
+        for length, begin, n in _places(hashes, on, range(2, longest + 1)):
+            key = hashes[begin]
+            for i in range(1, length):
+                key = _pair(key, hashes[begin + i])
+            found.append((_short(key) if pairs is None else key, n, marks[begin]))
+        if not found:
+            found = [(hashes[:0], np.zeros(0, np.int32), marks[:0])]
+        return _packed(*map(np.concatenate, zip(*found, strict=True)), PAIR_BITS if pairs is None else 64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, pairs = shared.value
         held, size = [], 0
         for part in slices(batches, "text"):
-            hashes, on, *_ = _words(part.column("text"), part.column("lang"))
-            known = _inside(frequent, hashes)
-            on[:-1] &= known[:-1] & known[1:]
-            if pairs is not None:
-                on[:-1] &= _inside(pairs, _pair(hashes[:-1], hashes[1:]))
-            used = on.copy()
-            used[1:] |= on[:-1]
-            held.append((hashes[used], on[used]))
-            size += int(used.sum())
+            held.append(_phrase_words(part, *shared.value))
+            size += len(held[-1][0])
             if size >= SHARD_WORDS:
-                yield from counted(held)
+                yield counted(held)
                 held, size = [], 0
         if held:
-            yield from counted(held)
+            yield counted(held)
+
+    rows = docs.mapInArrow(run, "range int, keys binary, n binary, marks binary")
+    return rows.groupBy("range").applyInArrow(_summed(least), "key long, n long, marked long")
+
 
-    found = docs.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
-    return found.groupBy(*names).agg(F.sum("n").alias("n"))
+def _spelt(docs: DataFrame, phrases: DataFrame, longest: int, frequent: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``w1`` and so on (word hashes) and ``n`` of the ``phrases``."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs, _bits(phrases, "marked", SPELT_BITS)))
+    names = [f"w{i}" for i in range(1, longest + 1)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *filters, wanted = shared.value
+        for part in slices(batches, "text"):
+            hashes, on, marks = _phrase_words(part, *filters)
+            key, begin = hashes, np.arange(len(hashes))
+            for length in range(2, longest + 1):
+                further = on[begin + length - 2]
+                begin = begin[further]
+                key = _pair(key[further], hashes[begin + length - 1])
+                own = np.flatnonzero(_inside(wanted, _marked(key, marks[begin])))
+                found, first = np.unique(key[own], return_index=True)
+                words = hashes[begin[own[first]][:, None] + np.arange(length)].view(np.int64)
+                columns = [pa.array(np.ascontiguousarray(column)) for column in words.T]
+                missing = [pa.nulls(len(found), pa.int64())] * (longest - length)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *columns, *missing], ["key", *names])
+
+    found = docs.mapInArrow(run, ", ".join(f"{name} long" for name in ["key", *names]))
+    return found.join(phrases.select("key", "n"), "key").dropDuplicates(["key"]).select(*names, "n")
 
 
 def collocations(
@@ -214,8 +317,8 @@ def collocations(
     found = materialize(found.agg(F.sum("n").alias("n")).where(f"word is null or n >= {least}"))
     single = materialize(found.where("word is not null").mapInArrow(_named, "lang string, word string, n long, id long"))
     frequent = _bits(single, "id", FILTER_BITS)
-    pairs = _bits(_shards(source, 2, frequent).where(F.col("n") >= least), "w1", FILTER_BITS)
-    longer = _shards(source, longest, frequent, pairs).where(F.col("n") >= least)
+    pairs = _bits(_frequent(source, least, 2, frequent), "key", FILTER_BITS)
+    longer = _spelt(source, materialize(_frequent(source, least, longest, frequent, pairs)), longest, frequent, pairs)
     words = F.array_compact(F.array(*longer.columns[:-1])).alias("words")
     counts = single.select(F.array("id").alias("words"), "n").unionByName(longer.select(words, "n"))
     counts = materialize(counts)

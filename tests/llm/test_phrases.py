@@ -5,9 +5,11 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tally.llm.phrases import Index, collocations, count_phrases
+from tally.llm.phrases import Index, _marked, _packed, _summed, collocations, count_phrases
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -73,3 +75,24 @@ def test_counting_takes_few_bytes_for_each_word():
     tracemalloc.stop()
     assert found == sum(int(np.all([on[i : len(on) - size + 1 + i] for i in range(size - 1)], axis=0).sum()) for size in (2, 3, 4))
     assert peak < 80 * len(hashes)
+
+
+def test_shards_send_few_bytes_for_each_phrase_and_their_counts_add_up():
+    values = np.random.default_rng(4)
+    known, want, texts, sent = values.integers(0, 1 << 64, 200_000, np.uint64), Counter(), defaultdict(set), []
+    for _ in range(3):
+        keys = values.choice(known, 150_000, replace=False)
+        n, marks = values.integers(1, 20, len(keys)), values.integers(0, 256, len(keys)).astype(np.uint8)
+        sent.append(_packed(keys, n, marks, 64))
+        want.update(dict(zip(keys.tolist(), n.tolist(), strict=True)))
+        for key, mark in zip(keys.tolist(), marks.tolist(), strict=True):
+            texts[key].add(mark)
+    rows, found = pa.Table.from_batches(sent), {}
+    for own in rows["range"].unique().to_pylist():
+        for row in _summed(30)(rows.filter(pc.equal(rows["range"], own))).to_pylist():
+            found[row["key"] % (1 << 64)] = row["n"], row["marked"] % (1 << 64)
+    assert {key: n for key, (n, _) in found.items()} == {key: n for key, n in want.items() if n >= 30}
+    smallest = np.array([min(texts[key]) for key in found], np.uint8)
+    assert _marked(np.array(list(found), np.uint64), smallest).tolist() == [marked for _, marked in found.values()]
+    size = sum(len(pa.compress(b"".join(rows[name].to_pylist()), "lz4", asbytes=True)) for name in ("keys", "n", "marks"))
+    assert size < 10 * 450_000
