@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
+from tally.llm.phrases import _packed, _summed
 from tally.llm.private_data import _bits
 from tally.llm.texts import flat, mixed, slices, span_hashes, window_hashes, words
 from tally.operators.joins import bounded_broadcast
@@ -50,6 +51,8 @@ BEST = 2
 ROWS = 1 << 18
 #: Bits of each filter for common shingles.
 FILTER_BITS = 1 << 25
+#: Ranges of hashes; how many texts hold the shingles of one is summed in one group.
+RANGES = 1 << 8
 
 _NONE = np.uint32(0xFFFFFFFF)
 
@@ -187,14 +190,12 @@ def _sets(width: int):
 
 
 def _holders(width: int):
-    """How many texts hold each shingle, summed over slices."""
+    """How many texts of a slice hold each shingle, packed into a row for each range of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             values, n = np.unique(shingle_sets(part.column("text"), width)[0], return_counts=True)
-            for first in range(0, len(n), ROWS):
-                columns = [values[first : first + ROWS].view(np.int64), n[first : first + ROWS].astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["value", "n"])
+            yield _packed(values, n, np.zeros(len(n), np.uint8), 64, RANGES)
 
     return run
 
@@ -258,8 +259,9 @@ def _links_of_common_values(
     held = bounded_broadcast(materialize(held.select("id", F.coalesce("component", "id").alias("component"))))
 
     texts = source.join(held.select("id"), "id")
-    holders = texts.mapInArrow(_holders(width), "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-    common = materialize(holders.where(F.col("n") > WINDOW))
+    holders = texts.mapInArrow(_holders(width), "range int, keys binary, n binary, marks binary").groupBy("range")
+    common = holders.applyInArrow(_summed(WINDOW + 1), "key long, n long, marked long")
+    common = materialize(common.select(F.col("key").alias("value"), "n"))
     most = common.agg(F.max("n")).first()[0] or 0
     filters, least = [], WINDOW
     while least < most:

@@ -188,12 +188,12 @@ def _from_planes(planes: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _packed(keys: np.ndarray, n: np.ndarray, marks: np.ndarray, bits: int) -> pa.RecordBatch:
-    """A row for each range of hashes of ``bits`` bits: the hashes in order, as differences, with their counts and marks."""
+def _packed(keys: np.ndarray, n: np.ndarray, marks: np.ndarray, bits: int, ranges: int = RANGES) -> pa.RecordBatch:
+    """A row for each of the ``ranges`` of hashes of ``bits`` bits: the hashes in order, as differences, with their counts and marks."""
     order = np.argsort(keys)
     keys, n, marks = keys[order], n[order].astype(np.uint32), marks[order]
-    width = (1 << bits) // RANGES
-    ends = np.searchsorted(keys, np.array([width * i - 1 for i in range(1, RANGES + 1)], np.uint64), "right")
+    width = (1 << bits) // ranges
+    ends = np.searchsorted(keys, np.array([width * i - 1 for i in range(1, ranges + 1)], np.uint64), "right")
     begins = np.concatenate([[0], ends[:-1]])
     own = np.flatnonzero(ends > begins)
     rows = [slice(a, b) for a, b in zip(begins[own].tolist(), ends[own].tolist(), strict=True)]

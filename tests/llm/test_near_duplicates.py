@@ -4,8 +4,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from tally.llm import near_duplicates as near
 from tally.llm.components import components
 from tally.llm.near_duplicates import document_duplicates, keep_one_of_each, near_duplicates, rarest
 
@@ -125,3 +128,16 @@ def test_rarest_shingles_of_every_set_come_first_in_one_order():
     value, own, left = rarest(np.array(sum(sets, []), np.uint64), begin, filters, 50)
     found = list(zip(own.tolist(), value.tolist(), left.tolist(), strict=True))
     assert found == [(0, 5, 10), (0, 6, 9), (0, 7, 8), (0, 8, 7), (0, 9, 6), (0, 10, 5), (2, 3, 1), (3, 11, 4), (3, 12, 3), (3, 2, 2)]
+
+
+def test_shingle_counts_leave_a_task_packed_and_add_up():
+    # Made-up texts: all share one passage, and each has words of its own.
+    texts = [f"one passage that all of them share {i} {i + 1} {i + 2} {i + 3} {i + 4}" for i in range(3000)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(len(part))), pa.array(part)], ["id", "text"]) for part in (texts[:1000], texts[1000:])]
+    rows = pa.Table.from_batches([row for batch in batches for row in near._holders(3)(iter([batch]))])
+    assert len(rows) <= 2 * near.RANGES
+    found = [near._summed(2)(rows.filter(pc.equal(rows["range"], own))) for own in rows["range"].unique().to_pylist()]
+    found = {row["key"] % (1 << 64): row["n"] for row in pa.concat_tables(found).to_pylist()}
+    shingles, n = np.unique(near.shingle_sets(pa.array(texts), 3)[0], return_counts=True)
+    assert found == {key: count for key, count in zip(shingles.tolist(), n.tolist(), strict=True) if count >= 2}
+    assert max(found.values()) == len(texts)
