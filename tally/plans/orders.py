Items bought together: collect each invoice's items instead of joining them

Symptom: retail_bought_together spilled to disk on large tables, in the step that pairs the items of each invoice.
Evidence: that step sorted both sides of a self-join while it held the counts of all pairs: on 66.5 million lines up to 554 MB in a task, with 1,510 MB of memory spilled and 115 MB written to disk; the lines were also read three times.
Fix: the different items of an invoice are collected into one row, and each item is paired with those after it, so nothing is sorted beside the counts; the items of large invoices are still dealt over several tasks, and the shares of an item reuse the same rows.
Effect: at 1 GB of input CPU 1728 -> 936 s, shuffle 5.20 -> 1.66 GB, spill 0.31 -> 0.00 GB, read 0.56 -> 0.19 GB, longest task 41 -> 53 s, peak JVM execution memory of a task 1040 -> 369 MB; at 6 GB of input CPU 8041 -> 3657 s, shuffle 28.99 -> 7.80 GB, spill 1.67 -> 0.00 GB, read 3.26 -> 1.09 GB, longest task 44 -> 74 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 1498 -> 855 s, shuffle 4.59 -> 1.49 GB, spill 0.22 -> 0.00 GB, read 0.54 -> 0.18 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 1007 -> 369 MB.

@@ -57,29 +57,36 @@ FROM matched m
 """
 
 
-def pair_counts(baskets: DataFrame, basket: str, item: str) -> DataFrame:
+def basket_items(lines: DataFrame, basket: str, item: str) -> DataFrame:
+    """One row for each ``basket``, with its different items in order as ``items``; repeated lines and null items change nothing."""
+    return lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+def pair_counts(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """``item``, ``partner`` and ``n``, the number of baskets that hold both, once for each pair with item < partner.
 
-    ``baskets`` has distinct rows. The items of a large basket are dealt over
-    several tasks: one side by parts, the other repeated for each of them.
+    Each item of a basket meets those after it. The items of a large basket
+    are dealt over several tasks, ``BASKET_PART`` at a time. Lines without a
+    basket have no pairs.
     """
-    sizes = baskets.groupBy(basket).agg(F.count("*").alias("_size")).where("_size > 1")
-    parts = sizes.select(basket, F.ceil(F.col("_size") / BASKET_PART).cast("int").alias("_parts"))
-    held = baskets.join(parts, basket)
-    one = held.select(basket, item, F.pmod(F.xxhash64(item), "_parts").cast("int").alias("_part"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
-    other = held.select(basket, F.col(item).alias("partner"), every)
-    return one.join(other, [basket, "_part"]).where(F.col(item) < F.col("partner")).groupBy(item, "partner").agg(F.count("*").alias("n"))
+    size = F.size("items")
+    starts = F.when(F.col(basket).isNotNull() & (size > 1), F.sequence(F.lit(1), size, F.lit(BASKET_PART)))
+    parts = basket_items(lines, basket, item).select(basket, "items", F.explode(starts).alias("_start"))
+    parts = parts.select(basket, "_start", F.slice("items", F.col("_start"), size).alias("_rest")).repartition(basket, "_start")
+    own = parts.select("_rest", F.posexplode(F.slice("_rest", 1, BASKET_PART)).alias("_place", item))
+    pairs = own.select(item, F.explode(F.slice("_rest", F.col("_place") + 2, F.size("_rest"))).alias("partner"))
+    return pairs.groupBy(item, "partner").agg(F.count("*").alias("n"))
 
 
 def bought_together(spark: SparkSession, root: str, partners: int = 5) -> DataFrame:
     """Per item the ``partners`` other items that share most invoices with it, and their share of its invoices."""
-    baskets = combined(spark, root).where("quantity > 0").select("invoice", "stock_code").distinct()
-    pairs = pair_counts(baskets, "invoice", "stock_code")
+    lines = combined(spark, root).where("quantity > 0")
+    pairs = pair_counts(lines, "invoice", "stock_code")
     ways = F.array(*(F.struct(F.col(a).alias("stock_code"), F.col(b).alias("partner")) for a, b in (("stock_code", "partner"), ("partner", "stock_code"))))
     both = pairs.select(F.explode(ways).alias("way"), F.col("n").alias("baskets")).select("way.*", "baskets")
     best = top_k_per_group(both, ["stock_code"], [F.desc("baskets"), F.col("partner")], partners, "position", keep_ties=False)
-    own = baskets.groupBy("stock_code").agg(F.count("*").alias("_invoices"))
+    items = basket_items(lines, "invoice", "stock_code").select(F.explode("items").alias("stock_code"))
+    own = items.groupBy("stock_code").agg(F.count("*").alias("_invoices"))
     share = (F.col("baskets") / F.col("_invoices")).alias("share")
     return best.join(own, "stock_code").select("stock_code", "position", "partner", "baskets", share)
 
